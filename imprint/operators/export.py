@@ -52,11 +52,13 @@ def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Colum
         F.count(F.lit(1)).alias("photos"),
         F.count(entry).alias("listed_photos"),
     )
+
+    def of_type(rank: int):
+        return lambda x: x.getField("t") == rank
+
     lists = [
-        F.array_join(
-            F.transform(F.filter("_urls", lambda x, r=rank: x.getField("t") == r), lambda x: x.getField("u")),
-            layout.separator,
-        ).alias(col)
+        F.array_join(F.transform(F.filter("_urls", of_type(rank)), lambda x: x.getField("u")), layout.separator)
+        .alias(col)
         for rank, (_, col) in enumerate(layout.photo_types)
     ]
     return grouped.select(
