@@ -14,7 +14,8 @@ from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import first_row_order, month_of
 from imprint.operators.duplicates import COPIES, hash_copies, with_copies
 
-_ONE = F.lit(1)
+def _one() -> Column:
+    return F.lit(1)
 
 
 def _dup() -> Column:
@@ -33,7 +34,7 @@ def user_duplication_profile(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
     the share of its photos that are duplicates."""
     rows = with_copies(ledger.select(layout.user, layout.record_id, layout.hash_col), layout)
     return rows.groupBy(layout.user).agg(
-        F.count(_ONE).alias("photos"),
+        F.count(_one()).alias("photos"),
         F.count_if(_dup()).alias("duplicate_photos"),
         F.count_distinct(layout.record_id).alias("observations"),
         F.count_distinct(F.when(_dup(), F.col(layout.record_id))).alias("affected_observations"),
@@ -45,7 +46,7 @@ def top_duplicating_users(ledger: DataFrame, k: int = 25, layout: Layout = HABIT
     """The ``k`` users with the most duplicate photos, ties by user id as text."""
     rows = with_copies(ledger.select(layout.user, layout.hash_col), layout)
     per_user = rows.groupBy(layout.user).agg(
-        F.count_if(_dup()).alias("duplicate_photos"), F.count(_ONE).alias("photos")
+        F.count_if(_dup()).alias("duplicate_photos"), F.count(_one()).alias("photos")
     ).where(F.col("duplicate_photos") > 0)
     order = [F.col("duplicate_photos").desc(), F.col(layout.user).asc()]
     top = per_user.orderBy(*order).limit(k)
@@ -60,13 +61,13 @@ def monthly_duplication_trend(ledger: DataFrame, layout: Layout = HABITAT_MAPPER
     first copy was measured that month."""
     rows = with_copies(ledger.select(layout.measured_at, layout.user, layout.hash_col), layout)
     stats = rows.groupBy(month_of(F.col(layout.measured_at), layout).alias("month")).agg(
-        F.count(_ONE).alias("photos"),
+        F.count(_one()).alias("photos"),
         F.count_if(_dup()).alias("duplicate_photos"),
         F.count_distinct(layout.user).alias("users"),
     )
     firsts = ledger.groupBy(layout.hash_col).agg(F.min(first_row_order(layout)).alias("_first"))
     seen = firsts.groupBy(month_of(F.col("_first.m"), layout).alias("_month")).agg(
-        F.count(_ONE).alias("first_seen_images")
+        F.count(_one()).alias("first_seen_images")
     )
     joined = stats.join(seen, stats["month"].eqNullSafe(seen["_month"]), "left")
     return joined.select(
@@ -79,7 +80,7 @@ def duplication_by_photo_type(ledger: DataFrame, layout: Layout = HABITAT_MAPPER
     """Per photo type: photos, duplicate photos, images and repeated images."""
     rows = with_copies(ledger.select(layout.type_col, layout.hash_col), layout)
     return rows.groupBy(layout.type_col).agg(
-        F.count(_ONE).alias("photos"),
+        F.count(_one()).alias("photos"),
         F.count_if(_dup()).alias("duplicate_photos"),
         F.count_distinct(layout.hash_col).alias("images"),
         F.count_distinct(F.when(_dup(), F.col(layout.hash_col))).alias("duplicate_images"),
@@ -94,7 +95,7 @@ def duplication_by_organization(ledger: DataFrame, layout: Layout = HABITAT_MAPP
     )
     return rows.groupBy(layout.organization_id).agg(
         F.min(layout.organization_name).alias(layout.organization_name),
-        F.count(_ONE).alias("photos"),
+        F.count(_one()).alias("photos"),
         F.count_if(_dup()).alias("duplicate_photos"),
         F.count_distinct(layout.user).alias("users"),
         F.count_distinct(F.when(_dup(), F.col(layout.user))).alias("affected_users"),
@@ -108,10 +109,10 @@ def ledger_growth_by_batch(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -
     first_batch = ledger.groupBy(h).agg(F.min(b).alias("_first_batch"))
     rows = ledger.select(h, b).join(first_batch, h, "inner")
     per_batch = rows.groupBy(b).agg(
-        F.count(_ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_if(F.col(b) > F.col("_first_batch")).alias("repeat_rows"),
     )
-    new_images = first_batch.groupBy(F.col("_first_batch").alias(b)).agg(F.count(_ONE).alias("new_images"))
+    new_images = first_batch.groupBy(F.col("_first_batch").alias(b)).agg(F.count(_one()).alias("new_images"))
     running = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_batch.join(new_images, b, "left").select(
         b, "rows",
@@ -128,7 +129,7 @@ def duplicate_hash_groups(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) ->
     m = F.col(layout.measured_at)
     known = F.when(m != layout.missing, m)
     return rows.groupBy(layout.hash_col).agg(
-        F.count(_ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_distinct(layout.record_id).alias("observations"),
         F.count_distinct(layout.user).alias("users"),
         F.count_distinct(layout.type_col).alias("photo_types"),
@@ -158,7 +159,7 @@ def cross_user_images(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
     rows = _repeated_rows(ledger, layout)
     return rows.groupBy(layout.hash_col).agg(
         F.count_distinct(layout.user).alias("users"),
-        F.count(_ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_distinct(layout.record_id).alias("observations"),
     ).where(F.col("users") >= 2)
 
@@ -175,7 +176,7 @@ def image_provenance(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Data
     )
     per_hash = rows.groupBy(layout.hash_col).agg(
         F.min(first).alias("_first"),
-        F.count(_ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_distinct(layout.record_id).alias("_records"),
     )
     return per_hash.select(
@@ -192,7 +193,7 @@ def image_provenance(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Data
 def repeated_ledger_urls(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Photo URLs stored in more than one ledger row, and whether all copies agree on the hash."""
     return ledger.groupBy(layout.url_col).agg(
-        F.count(_ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_distinct(layout.batch_col).alias("batches"),
         F.count_distinct(layout.record_id).alias("observations"),
         (F.min(layout.hash_col) == F.max(layout.hash_col)).alias("same_hash"),
@@ -235,7 +236,7 @@ def user_running_duplicates(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
 def approximate_monthly_users(ledger: DataFrame, rsd: float = 0.02, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Per month of measurement: exact photo count, estimated distinct users and images."""
     return ledger.groupBy(month_of(F.col(layout.measured_at), layout).alias("month")).agg(
-        F.count(_ONE).alias("photos"),
+        F.count(_one()).alias("photos"),
         F.approx_count_distinct(layout.user, rsd).cast("double").alias("users"),
         F.approx_count_distinct(layout.hash_col, rsd).cast("double").alias("images"),
     )

@@ -67,8 +67,8 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
 
     updated = store.read()
     csv_path = f"{out}/ledger_csv"
-    write_quoted_csv(updated.select(*layout.ledger_text_columns, layout.batch_col, layout.pos_col),
-                     csv_path, order_by=[layout.batch_col, layout.pos_col], mode="overwrite")
+    write_quoted_csv(updated, csv_path, order_by=[layout.batch_col, layout.pos_col], mode="overwrite",
+                     columns=list(layout.ledger_text_columns))
     report_path = f"{out}/summary"
     write_report(report_text(duplication_summary(updated, layout), as_of), report_path)
     return RefreshOutcome(batch_id, batch_path, failures_path, csv_path, report_path)
@@ -79,8 +79,8 @@ def publish_export(ledger: DataFrame, results: DataFrame, path: str, single_file
     """Write the deduplicated export as quoted CSV, rows ordered by record id as text."""
     df = export if export is not None else deduplicated_export(ledger, results, layout)
     key = layout.export_prefix + layout.record_id
-    write_quoted_csv(df.select(*layout.export_output_columns), path, order_by=[key], mode="overwrite",
-                     single_file=single_file)
+    write_quoted_csv(df, path, order_by=[key], mode="overwrite", single_file=single_file,
+                     columns=list(layout.export_output_columns))
 
 
 def quarantine_features(features: DataFrame, clean_path: str, quarantine_path: str,

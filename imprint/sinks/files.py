@@ -24,19 +24,21 @@ CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape
 
 
 def write_quoted_csv(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "error",
-                     single_file: bool = False) -> None:
-    """Write ``df`` in the published CSV dialect.
+                     single_file: bool = False, columns: list[str] | None = None) -> None:
+    """Write ``df`` (or its ``columns``) in the published CSV dialect.
 
-    NULL cells are written as an empty quoted field. With ``order_by`` rows are
-    range-sorted, so the part files read in order give the sorted table.
-    ``single_file`` folds the output into one task and suits small exports only.
+    NULL text cells are written as an empty quoted field. With ``order_by``
+    rows are range-sorted, so the part files read in order give the sorted
+    table; the sort columns need not be written. ``single_file`` folds the
+    output into one task and suits small exports only.
     """
+    if order_by:
+        df = df.orderBy(*order_by)
+    names = columns or df.columns
     text = df.select([
-        F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if isinstance(df.schema[c].dataType, T.StringType)
-        else F.col(c) for c in df.columns
+        F.coalesce(F.col(c), F.lit("")).alias(c) if isinstance(df.schema[c].dataType, T.StringType)
+        else F.col(c) for c in names
     ])
-    if order_by:
-        text = text.orderBy(*order_by)
     if single_file:
         text = text.coalesce(1)
     writer = text.write.mode(mode)
