@@ -309,8 +309,7 @@ def deduplicated_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _export_stream(spark, _glob(folder, "photo_ledger"), t.results, work, f"{work}/checkpoint")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "LedgerStore", "Tables", "annotations", "clusters", "duplicates",
-    "ensure_checkpoint_dir", "export", "feed", "integrity", "ledger", "new_work_dir", "profiles",
-    "refresh_ledger", "summary", "table_path",
-}]
+__all__ = sorted(
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
