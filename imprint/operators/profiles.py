@@ -233,7 +233,7 @@ def user_running_duplicates(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
     )
 
 
-def approximate_monthly_users(ledger: DataFrame, rsd: float = 0.02, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+def approximate_monthly_users(ledger: DataFrame, rsd: float = 0.01, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Per month of measurement: exact photo count, estimated distinct users and images."""
     return ledger.groupBy(month_of(F.col(layout.measured_at), layout).alias("month")).agg(
         F.count(_one()).alias("photos"),

@@ -58,13 +58,13 @@ def duplication_summary(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> D
     )
 
 
-def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.02,
+def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.01,
                                     layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """The summary with HyperLogLog++ distinct counts, as doubles.
 
     Photo counts are exact. Each distinct count has relative standard
-    deviation ``rsd``; 0.02 keeps the error within 5% with about 99%
-    probability. The sketches merge in one global aggregation, so the only
+    deviation ``rsd``; 0.01 (2^14 registers per sketch) puts 5% at five
+    standard deviations and keeps register collisions rare for small counts. The sketches merge in one global aggregation, so the only
     shuffle is the one that finds repeated hashes.
     """
     flagged = with_copies(ledger.select(layout.hash_col, layout.record_id, layout.user), layout)
