@@ -58,15 +58,24 @@ def unique_photo_rows(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
 
 def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Ledger rows with ``copies`` (per hash), ``n_obs`` (per hash and record) and
-    ``n_type`` (per hash and photo type)."""
+    ``n_type`` (per hash and photo type).
+
+    The ledger is aggregated once to (hash, record, type) counts; the three
+    counts are sums over that aggregate, whose shuffle Spark reuses, and are
+    joined back to the rows on all three keys.
+    """
     h, r, t = layout.hash_col, layout.record_id, layout.type_col
-    per_obs = ledger.groupBy(h, r).agg(F.count(F.lit(1)).alias(N_OBS))
-    per_type = ledger.groupBy(h, t).agg(F.count(F.lit(1)).alias(N_TYPE))
-    return (
-        with_copies(ledger, layout)
+    per_key = ledger.groupBy(h, r, t).agg(F.count(F.lit(1)).alias("_c"))
+    per_hash = per_key.groupBy(h).agg(F.sum("_c").alias(COPIES))
+    per_obs = per_key.groupBy(h, r).agg(F.sum("_c").alias(N_OBS))
+    per_type = per_key.groupBy(h, t).agg(F.sum("_c").alias(N_TYPE))
+    counts = (
+        per_key.drop("_c")
+        .join(per_hash, h, "inner")
         .join(per_obs, [h, r], "inner")
         .join(per_type, [h, t], "inner")
     )
+    return ledger.join(counts, [h, r, t], "inner")
 
 
 def duplication_kinds(layout: Layout = HABITAT_MAPPER) -> dict[str, Column]:
