@@ -58,32 +58,42 @@ def duplication_summary(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> D
     )
 
 
-def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.01,
+def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.02,
                                     layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """The summary with HyperLogLog++ distinct counts, as doubles.
-
-    Photo counts are exact. Each distinct count has relative standard
-    deviation ``rsd``; 0.01 (2^14 registers per sketch) puts 5% at five
-    standard deviations and keeps register collisions rare for small counts. The sketches merge in one global aggregation, so the only
-    shuffle is the one that finds repeated hashes.
+    """The summary with HyperLogLog++ distinct counts of records and users, as doubles.
+
+    Photo and image counts are exact: they come from the per-hash counts that
+    are needed anyway to tell duplicate rows. Records and users are estimated
+    with relative standard deviation ``rsd``; with 0.02 (2^12 registers per
+    sketch) 5% is 2.5 standard deviations, so an estimate misses it with about
+    1% probability, and two of a handful of distinct values share a register
+    with under 1% probability. A smaller ``rsd`` widens every sketch's
+    aggregation buffer. The sketches merge in one global aggregation instead
+    of a shuffle by record and by user.
     """
-    flagged = with_copies(ledger.select(layout.hash_col, layout.record_id, layout.user), layout)
-    dup = F.col(COPIES) > 1
+    counts = hash_copies(ledger, layout)
+    copies = F.col(COPIES)
+    exact = counts.agg(
+        _zero(F.sum(F.when(copies > 1, copies))).alias("duplicate_photos"),
+        _zero(F.sum(copies)).alias("total_photos"),
+        F.count_if(copies > 1).alias("duplicate_hashes"),
+        F.count(F.lit(1)).alias("total_hashes"),
+    )
+    flagged = ledger.select(layout.hash_col, layout.record_id, layout.user).join(counts, layout.hash_col, "inner")
+    dup = copies > 1
 
     def approx(c: str, cond: Column | None = None) -> Column:
         col = F.col(c) if cond is None else F.when(cond, F.col(c))
-        return F.approx_count_distinct(col, rsd).cast("double")
+        return F.approx_count_distinct(col, rsd)
 
-    return flagged.agg(
-        F.count_if(dup).cast("double").alias("duplicate_photos"),
-        F.count(F.lit(1)).cast("double").alias("total_photos"),
-        approx(layout.hash_col, dup).alias("duplicate_hashes"),
-        approx(layout.hash_col).alias("total_hashes"),
+    estimated = flagged.agg(
         approx(layout.record_id, dup).alias("duplicate_observations"),
         approx(layout.record_id).alias("total_observations"),
         approx(layout.user, dup).alias("duplicate_users"),
         approx(layout.user).alias("total_users"),
     )
+    both = exact.unionByName(estimated, allowMissingColumns=True)
+    return both.agg(*[F.max(c).cast("double").alias(c) for c in SUMMARY_COLUMNS])
 
 
 def duplication_history(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
