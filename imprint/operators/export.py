@@ -187,7 +187,7 @@ def apply_export_changes(published: DataFrame, after: DataFrame, changes: DataFr
     added ids inserted, removed ids deleted, other rows untouched."""
     key = layout.export_prefix + layout.record_id
     touched = changes.select(key)
-    kept = published.join(touched, key, "left_anti")
+    kept = published.join(touched, key, "left_anti").select(*published.columns)
     fresh = after.join(changes.where(F.col("change") != "removed").select(key), key, "left_semi")
     return kept.unionByName(fresh.select(*published.columns))
 

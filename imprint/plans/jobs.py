@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators import ledger as ledger_ops
 from imprint.operators.export import deduplicated_export
-from imprint.operators.feed import split_valid
+from imprint.operators.feed import current_table, landing_versions, merge_versions, split_valid
 from imprint.operators.summary import duplication_summary, report_text
 from imprint.sinks.files import write_quoted_csv, write_report
 from imprint.sinks.ledger_store import LedgerStore
@@ -92,6 +92,25 @@ def quarantine_features(features: DataFrame, clean_path: str, quarantine_path: s
     quarantined.write.mode("overwrite").parquet(quarantine_path)
 
 
+def upsert_current_observations(features: DataFrame, table_dir: str, version: int,
+                                layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Merge one or more landings into the current observation table kept at
+    ``table_dir`` as numbered versions (``version=N``), and return the new
+    table. Version N is built from version N-1 (if any) and ``features``;
+    writing the same version again replaces it, and merging a landing that is
+    already in the table changes nothing.
+    """
+    spark = features.sparkSession
+    incoming = landing_versions(features, layout)
+    previous = None
+    if version > 0:
+        previous = spark.read.parquet(f"{table_dir}/version={version - 1}")
+    merged = incoming if previous is None else merge_versions(previous, incoming, layout)
+    path = f"{table_dir}/version={version}"
+    merged.write.mode("overwrite").parquet(path)
+    return current_table(spark.read.parquet(path), layout)
+
+
 def strip_order_columns(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """The ledger's published text columns, without the order columns."""
     return ledger.select(*[F.col(c) for c in layout.ledger_text_columns])
