@@ -4,8 +4,9 @@ Two records are linked when some image hash occurs in rows of both. The graph
 is kept bipartite (record - hash) so no pairs of records are ever generated:
 a picture shared by a million records is a million edges, not a trillion
 pairs. Labels are propagated by alternating min-aggregations (record to hash,
-hash to record) until no label changes; each round's labels are checkpointed
-to the shared checkpoint folder so lineage stays short.
+hash to record), with a shortcut to the label's own label, until no label
+changes; each round's labels are checkpointed to the shared checkpoint folder
+so lineage stays short.
 """
 
 from __future__ import annotations
@@ -35,7 +36,13 @@ def component_labels(edges: DataFrame, layout: Layout = HABITAT_MAPPER, max_roun
     hash_labels = None
     for _ in range(max_rounds):
         hash_labels = edges.join(labels, rec, "inner").groupBy(h).agg(F.min("label").alias("label"))
-        new_labels = edges.join(hash_labels, h, "inner").groupBy(rec).agg(F.min("label").alias("label")).checkpoint()
+        hopped = edges.join(hash_labels, h, "inner").groupBy(rec).agg(F.min("label").alias("label"))
+        # Shortcut: a label is itself a record of the same component, so a record may
+        # take its label's label. This halves path lengths each round.
+        parent = hopped.select(F.col(rec).alias("label"), F.col("label").alias("_grand"))
+        new_labels = hopped.join(parent, "label", "left").select(
+            rec, F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        ).checkpoint()
         changed = new_labels.alias("n").join(labels.alias("o"), rec, "inner").where(
             F.col("n.label") != F.col("o.label")
         ).limit(1).count()
