@@ -43,6 +43,7 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
     appends nothing: every URL it would add is then stored.
     """
     out = out_dir.rstrip("/")
+    spark = features.sparkSession
     ledger = store.read()
     batch_id = store.next_batch_id()
     rows = ledger_ops.new_photo_rows(features, ledger, layout)
@@ -50,13 +51,16 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
     if host is not None:
         fetched = ledger_ops.hashed_host(host)
     else:
-        # Fetch once and keep the result: a retried task must not fetch again
-        # for the join below.
+        # Fetch once and keep the result: a retried task or a second action
+        # must not fetch again.
         fetched_path = f"{out}/fetched/{layout.batch_col}={batch_id}"
         fetch_and_hash(needed, layout.thumb_col, transport, parallelism, delay_s) \
             .write.mode("overwrite").parquet(fetched_path)
-        fetched = features.sparkSession.read.parquet(fetched_path)
-    results = ledger_ops.fetch_results(needed, fetched, layout)
+        fetched = spark.read.parquet(fetched_path)
+    # One row per needed URL; stored so the failures and the batch use the same answers.
+    results_path = f"{out}/fetch_results/{layout.batch_col}={batch_id}"
+    ledger_ops.fetch_results(needed, fetched, layout).write.mode("overwrite").parquet(results_path)
+    results = spark.read.parquet(results_path)
     failures_path = f"{out}/failures/{layout.batch_col}={batch_id}"
     ledger_ops.failures_of(results, layout).write.mode("overwrite").parquet(failures_path)
 
