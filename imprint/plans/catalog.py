@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, profiles, summary
 from imprint.plans.jobs import refresh_ledger
-from imprint.session import ensure_checkpoint_dir, new_work_dir
+from imprint.session import new_work_dir
 from imprint.sinks.ledger_store import LedgerStore
 from imprint.sources.tables import Tables, table_path
 from imprint.streaming.current import current_observations_stream as _current_stream

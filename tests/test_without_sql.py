@@ -4,7 +4,6 @@ checked against a brute-force pandas version."""
 import hashlib
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from imprint.plans import catalog
