@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 # Settings every job in this library relies on. Adaptive execution re-plans
 # joins at run time (broadcast only when the measured side is small) and
 # splits skewed partitions of joins, which matters because one picture, such
-# as a host's error page, can account for a large share of all ledger rows.
+# as a host's error page, can account for a large share of all ledger rows;
+# the split is forced even where it costs an extra shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "true",
     "spark.speculation": "false",
