@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
+from imprint.operators.duplicates import hot_key_rows, hot_keys, join_by_key
 from imprint.session import ensure_checkpoint_dir
 
 
@@ -22,8 +23,10 @@ def linking_edges(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFra
     """Distinct (record, hash) pairs of hashes that occur in two or more records."""
     rec, h = layout.record_id, layout.hash_col
     edges = ledger.select(rec, h).distinct()
-    linking = edges.groupBy(h).agg(F.count(F.lit(1)).alias("_records")).where(F.col("_records") >= 2)
-    return edges.join(linking.select(h), h, "left_semi")
+    per_hash = edges.groupBy(h).agg(F.count(F.lit(1)).alias("_records"))
+    hot = hot_keys(per_hash, [h], "_records", hot_key_rows(ledger))
+    linking = per_hash.where(F.col("_records") >= 2).select(h)
+    return join_by_key(edges, linking, [h], hot, "left_semi")
 
 
 def component_labels(edges: DataFrame, layout: Layout = HABITAT_MAPPER, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
@@ -32,11 +35,14 @@ def component_labels(edges: DataFrame, layout: Layout = HABITAT_MAPPER, max_roun
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
+    # A picture shared by very many records is a hot key of the hash-side join.
+    hot = hot_keys(edges.groupBy(h).agg(F.count(F.lit(1)).alias("_records")), [h], "_records",
+                   hot_key_rows(edges)).checkpoint()
     labels = edges.groupBy(rec).agg(F.min(F.col(rec)).alias("label")).checkpoint()
     hash_labels = None
     for _ in range(max_rounds):
         hash_labels = edges.join(labels, rec, "inner").groupBy(h).agg(F.min("label").alias("label"))
-        hopped = edges.join(hash_labels, h, "inner").groupBy(rec).agg(F.min("label").alias("label"))
+        hopped = join_by_key(edges, hash_labels, [h], hot).groupBy(rec).agg(F.min("label").alias("label"))
         # Shortcut: a label is itself a record of the same component, so a record may
         # take its label's label. This halves path lengths each round.
         parent = hopped.select(F.col(rec).alias("label"), F.col("label").alias("_grand"))

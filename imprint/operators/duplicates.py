@@ -4,9 +4,15 @@ An image is identified by the exact text of its content hash. ``n(h)`` is the
 number of ledger rows with hash ``h``. Counts are computed with grouped
 aggregation (partial aggregation on the map side, so a picture repeated a
 million times costs one row per task in the shuffle) and joined back on the
-hash. A window over the hash would send every copy of a very common picture,
-such as a host's error page, to one task; the join side of that plan is split
-by adaptive execution's skew handling instead.
+hash.
+
+Joining rows back to their per-hash counts is where one very common picture,
+such as a host's error page, would land in a single task. Adaptive execution
+cannot split that join, because the count side is an aggregate that is
+already partitioned by hash. So the join is split explicitly
+(:func:`join_by_key`): hashes with more rows than one task should take are
+*hot*; their rows join a broadcast copy of the hot keys' per-hash rows on the
+map side, and only the remaining rows are shuffled.
 """
 
 from __future__ import annotations
@@ -22,14 +28,63 @@ N_OBS = "n_obs"
 N_TYPE = "n_type"
 
 
+# Rows of one key that a single task may take on before the key counts as hot,
+# and the most hot keys broadcast at once. The cap bounds the broadcast; keys
+# beyond it (only possible past this many times the threshold in rows) take
+# the shuffle path. The threshold can be set per session with this key.
+HOT_KEY_ROWS_CONF = "imprint.hotKeyRows"
+HOT_KEY_ROWS = 2_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
+
+
+def hot_keys(counts: DataFrame, keys: list[str], rows_col: str, threshold: int,
+             cap: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys of ``counts`` with more than ``threshold`` rows, at most ``cap``
+    of them (the largest), so the result can be broadcast."""
+    return counts.where(F.col(rows_col) > threshold).orderBy(F.col(rows_col).desc()).limit(cap).select(*keys)
+
+
+def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], hot: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows.join(per_key, keys, how)`` with hot keys kept off the shuffle.
+
+    ``per_key`` has one row per key; ``hot`` lists at most a bounded number of
+    keys. Rows of hot keys join a broadcast of the hot keys' ``per_key`` rows
+    on the map side; all other rows are filtered on the map side and take an
+    ordinary shuffle join, in which no key has more than the hot threshold of
+    rows.
+    """
+    hot = F.broadcast(hot)
+    hot_per_key = F.broadcast(per_key.join(hot, keys, "left_semi"))
+    hot_part = rows.join(hot, keys, "left_semi").join(hot_per_key, keys, how)
+    cold_part = rows.join(hot, keys, "left_anti").join(per_key, keys, how)
+    return hot_part.unionByName(cold_part)
+
+
 def hash_copies(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """One row per hash with its number of ledger rows, ``copies``."""
     return ledger.groupBy(layout.hash_col).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+def hot_hashes(counts: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Hashes with more ledger rows than one task should take (from :func:`hash_copies`)."""
+    return hot_keys(counts, [layout.hash_col], COPIES, hot_key_rows(counts))
+
+
+def join_hash_counts(rows: DataFrame, per_hash: DataFrame, counts: DataFrame, how: str = "inner",
+                     layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Join rows to a one-row-per-hash table, splitting hot hashes off the shuffle.
+    ``counts`` is :func:`hash_copies` of the rows' ledger and decides which hashes are hot."""
+    return join_by_key(rows, per_hash, [layout.hash_col], hot_hashes(counts, layout), how)
+
+
 def with_copies(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Every ledger row with ``copies`` = n(h) of its hash."""
-    return ledger.join(hash_copies(ledger, layout), layout.hash_col, "inner")
+    counts = hash_copies(ledger, layout)
+    return join_hash_counts(ledger, counts, counts, "inner", layout)
 
 
 def is_duplicate(copies: Column | str = COPIES) -> Column:
@@ -42,8 +97,9 @@ def duplicate_photo_rows(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) ->
 
     With :func:`unique_photo_rows` it splits the ledger: nothing shared or lost.
     """
-    repeated = hash_copies(ledger, layout).where(is_duplicate())
-    return ledger.join(repeated, layout.hash_col, "inner").select(*layout.ledger_columns, COPIES)
+    counts = hash_copies(ledger, layout)
+    repeated = counts.where(is_duplicate())
+    return join_hash_counts(ledger, repeated, counts, "inner", layout).select(*layout.ledger_columns, COPIES)
 
 
 def unique_photo_rows(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
@@ -52,8 +108,9 @@ def unique_photo_rows(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
     Every copy of a repeated image goes, the first included: this is not
     ``dropDuplicates``, which would keep one copy.
     """
-    singles = hash_copies(ledger, layout).where(F.col(COPIES) == 1).select(layout.hash_col)
-    return ledger.join(singles, layout.hash_col, "left_semi").select(*ledger.columns)
+    counts = hash_copies(ledger, layout)
+    singles = counts.where(F.col(COPIES) == 1).select(layout.hash_col)
+    return join_hash_counts(ledger, singles, counts, "left_semi", layout).select(*ledger.columns)
 
 
 def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
@@ -69,13 +126,15 @@ def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
     per_hash = per_key.groupBy(h).agg(F.sum("_c").alias(COPIES))
     per_obs = per_key.groupBy(h, r).agg(F.sum("_c").alias(N_OBS))
     per_type = per_key.groupBy(h, t).agg(F.sum("_c").alias(N_TYPE))
-    counts = (
-        per_key.drop("_c")
-        .join(per_hash, h, "inner")
-        .join(per_obs, [h, r], "inner")
-        .join(per_type, [h, t], "inner")
-    )
-    return ledger.join(counts, [h, r, t], "inner")
+    # A common picture can span many (record, type) keys, so joins on the hash
+    # alone split hot hashes too; (hash, record) keys of one record stay small.
+    keys_per_hash = per_key.groupBy(h).agg(F.count(F.lit(1)).alias("_keys"))
+    hot = hot_keys(keys_per_hash, [h], "_keys", hot_key_rows(ledger))
+    counts = join_by_key(per_key.drop("_c"), per_hash, [h], hot)
+    counts = counts.join(per_obs, [h, r], "inner")
+    counts = join_by_key(counts, per_type, [h, t], per_type.join(hot, h, "left_semi").select(h, t))
+    hot_rows = hot_keys(per_key, [h, r, t], "_c", hot_key_rows(ledger))
+    return join_by_key(ledger, counts, [h, r, t], hot_rows)
 
 
 def duplication_kinds(layout: Layout = HABITAT_MAPPER) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import EMPTY_SHA256, sha256_hex, thumbnail_url
+from imprint.operators.duplicates import hash_copies, join_hash_counts
 
 HEX64_PATTERN = r"^[0-9a-f]{64}$"
 
@@ -53,10 +54,10 @@ def false_duplicate_rows(ledger: DataFrame, host: DataFrame, layout: Layout = HA
     """Ledger rows whose hash is that of an error page or an empty body, so their
     duplication is not a repeated photo. kind: 'empty' or 'http_<status>'."""
     h = layout.hash_col
-    errors = error_hashes(host)
-    joined = ledger.select(layout.batch_col, layout.pos_col, layout.record_id, layout.url_col, h).join(
-        errors, F.col(h) == F.col("_error_hash"), "left"
-    )
+    errors = error_hashes(host).withColumnRenamed("_error_hash", h)
+    # An error page is exactly the kind of hash that can hold a large share of all rows.
+    rows = ledger.select(layout.batch_col, layout.pos_col, layout.record_id, layout.url_col, h)
+    joined = join_hash_counts(rows, errors, hash_copies(ledger, layout), "left", layout)
     kind = F.when(F.col(h) == EMPTY_SHA256, F.lit("empty")).when(
         F.col("_status").isNotNull(), F.concat(F.lit("http_"), F.col("_status").cast("string"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import first_row_order, month_of
-from imprint.operators.duplicates import COPIES, hash_copies, with_copies
+from imprint.operators.duplicates import COPIES, hash_copies, join_hash_counts, with_copies
 
 def _one() -> Column:
     return F.lit(1)
@@ -25,8 +25,8 @@ def _dup() -> Column:
 def _repeated_rows(ledger: DataFrame, layout: Layout) -> DataFrame:
     """Ledger rows of repeated images, with ``copies``. Reports about repeated
     images aggregate only these rows."""
-    repeated = hash_copies(ledger, layout).where(_dup())
-    return ledger.join(repeated, layout.hash_col, "inner")
+    counts = hash_copies(ledger, layout)
+    return join_hash_counts(ledger, counts.where(_dup()), counts, "inner", layout)
 
 
 def user_duplication_profile(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
@@ -106,8 +106,8 @@ def ledger_growth_by_batch(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -
     """Per batch: rows, cumulative rows, rows repeating an image of an earlier
     batch, and images new in the batch."""
     h, b = layout.hash_col, layout.batch_col
-    first_batch = ledger.groupBy(h).agg(F.min(b).alias("_first_batch"))
-    rows = ledger.select(h, b).join(first_batch, h, "inner")
+    first_batch = ledger.groupBy(h).agg(F.min(b).alias("_first_batch"), F.count(_one()).alias(COPIES))
+    rows = join_hash_counts(ledger.select(h, b), first_batch.drop(COPIES), first_batch, "inner", layout)
     per_batch = rows.groupBy(b).agg(
         F.count(_one()).alias("rows"),
         F.count_if(F.col(b) > F.col("_first_batch")).alias("repeat_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
-from imprint.operators.duplicates import COPIES, hash_copies, with_copies
+from imprint.operators.duplicates import COPIES, hash_copies, join_hash_counts, with_copies
 
 SUMMARY_COLUMNS = (
     "duplicate_photos", "total_photos", "duplicate_hashes", "total_hashes",
@@ -79,7 +79,8 @@ def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.02,
         F.count_if(copies > 1).alias("duplicate_hashes"),
         F.count(F.lit(1)).alias("total_hashes"),
     )
-    flagged = ledger.select(layout.hash_col, layout.record_id, layout.user).join(counts, layout.hash_col, "inner")
+    flagged = join_hash_counts(ledger.select(layout.hash_col, layout.record_id, layout.user), counts, counts,
+                               "inner", layout)
     dup = copies > 1
 
     def approx(c: str, cond: Column | None = None) -> Column:
@@ -125,8 +126,8 @@ def duplication_history(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> D
         F.sum(dup_flag(cum) - dup_flag(prev)).alias("duplicate_hashes"),
     )
     second_copy = per_hb.where((cum > 1) & (prev <= 1)).select(h, F.col(b).alias("_t2"))
-
-    rows = ledger.select(h, b, layout.record_id, layout.user).join(second_copy, h, "left")
+    counts = per_hb.groupBy(h).agg(F.sum("c").alias(COPIES))
+    rows = join_hash_counts(ledger.select(h, b, layout.record_id, layout.user), second_copy, counts, "left", layout)
     dup_at = F.when(F.col("_t2").isNull(), F.lit(None)).otherwise(F.greatest(F.col(b), F.col("_t2")))
     keyed = rows.select(
         F.inline(F.array(
