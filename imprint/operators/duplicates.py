@@ -123,16 +123,21 @@ def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
     """
     h, r, t = layout.hash_col, layout.record_id, layout.type_col
     per_key = ledger.groupBy(h, r, t).agg(F.count(F.lit(1)).alias("_c"))
-    per_hash = per_key.groupBy(h).agg(F.sum("_c").alias(COPIES))
     per_obs = per_key.groupBy(h, r).agg(F.sum("_c").alias(N_OBS))
-    per_type = per_key.groupBy(h, t).agg(F.sum("_c").alias(N_TYPE))
-    # A common picture can span many (record, type) keys, so joins on the hash
-    # alone split hot hashes too; (hash, record) keys of one record stay small.
-    keys_per_hash = per_key.groupBy(h).agg(F.count(F.lit(1)).alias("_keys"))
-    hot = hot_keys(keys_per_hash, [h], "_keys", hot_key_rows(ledger))
-    counts = join_by_key(per_key.drop("_c"), per_hash, [h], hot)
-    counts = counts.join(per_obs, [h, r], "inner")
-    counts = join_by_key(counts, per_type, [h, t], per_type.join(hot, h, "left_semi").select(h, t))
+    # Per hash: its rows, its (record, type) keys, and a map from photo type to rows,
+    # which holds one entry per type, so it stays small however common the picture is.
+    per_type = per_key.groupBy(h, t).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    per_hash = per_type.groupBy(h).agg(
+        F.sum("_n").alias(COPIES), F.sum("_k").alias("_keys"),
+        F.map_from_entries(F.collect_list(F.struct(t, "_n"))).alias("_by_type"),
+    )
+    # A common picture can span many (record, type) keys, so the join on the hash
+    # alone splits hot hashes; (hash, record) keys of one record stay small.
+    hot = hot_keys(per_hash, [h], "_keys", hot_key_rows(ledger))
+    counts = join_by_key(per_key, per_hash.drop("_keys"), [h], hot) \
+        .withColumn(N_TYPE, F.element_at("_by_type", F.col(t))) \
+        .join(per_obs, [h, r], "inner") \
+        .select(h, r, t, COPIES, N_OBS, N_TYPE)
     hot_rows = hot_keys(per_key, [h, r, t], "_c", hot_key_rows(ledger))
     return join_by_key(ledger, counts, [h, r, t], hot_rows)
 
