@@ -15,6 +15,8 @@ from imprint.functions.columns import blank_missing, ledger_order, type_rank
 from imprint.operators.duplicates import (
     COPIES,
     duplication_kinds,
+    hash_copies,
+    join_hash_counts,
     keep_first_instance,
     unique_photo_rows,
     with_copies,
@@ -150,20 +152,43 @@ def export_with_flags(ledger: DataFrame, results: DataFrame, layout: Layout = HA
     return joined.select(*[export[c] for c in layout.export_output_columns], *EXPORT_FLAGS)
 
 
+def touched_records(ledger: DataFrame, batch_rows: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Records whose export rows a batch can change: those it adds rows to, and
+    those holding a picture the batch repeats. Every other record keeps its rows
+    and the counts of all its pictures."""
+    h, rec = layout.hash_col, layout.record_id
+    counts = hash_copies(ledger, layout)
+    sharing = join_hash_counts(ledger.select(h, rec), batch_rows.select(h).distinct(), counts, "left_semi", layout)
+    return sharing.select(rec).unionByName(batch_rows.select(rec)).distinct()
+
+
+def export_of_records(ledger: DataFrame, results: DataFrame, records: DataFrame,
+                      layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """The deduplicated export restricted to ``records`` (one id column); uniqueness
+    is still judged over the whole ledger."""
+    counts = hash_copies(ledger, layout)
+    singles = counts.where(F.col(COPIES) == 1).select(layout.hash_col)
+    rows = join_hash_counts(ledger.join(records, layout.record_id, "left_semi"), singles, counts, "left_semi", layout)
+    return export_from_rows(rows, results, layout)
+
+
 def export_changes(ledger: DataFrame, results: DataFrame, layout: Layout = HABITAT_MAPPER,
                    latest_batch: int | None = None) -> DataFrame:
     """Per record id whose export rows differ before and after the latest batch:
     'added', 'removed' or 'changed', with row counts on both sides.
 
-    Rows are compared as multisets of all export columns: both exports are
-    tagged, grouped by (id, row), and counted per side.
+    Only records the batch touches are rebuilt, on both sides. Rows are
+    compared as multisets of all export columns: both exports are tagged,
+    grouped by (id, row), and counted per side.
     """
     b = layout.batch_col
     if latest_batch is None:
         latest_batch = ledger.agg(F.max(b)).first()[0]
     key = layout.export_prefix + layout.record_id
-    before = deduplicated_export(ledger.where(F.col(b) < F.lit(latest_batch)), results, layout)
-    after = deduplicated_export(ledger, results, layout)
+    prefix = ledger.where(F.col(b) < F.lit(latest_batch))
+    touched = touched_records(ledger, ledger.where(F.col(b) == F.lit(latest_batch)), layout)
+    before = export_of_records(prefix, results, touched, layout)
+    after = export_of_records(ledger, results, touched, layout)
     tagged = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
     per_row = tagged.groupBy(*layout.export_output_columns).agg(
         F.count_if(F.col("_side") == 0).alias("_before"), F.count_if(F.col("_side") == 1).alias("_after")

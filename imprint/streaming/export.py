@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
-from imprint.operators.duplicates import hash_copies, join_hash_counts
-from imprint.operators.export import export_from_rows
+from imprint.operators.export import export_of_records, touched_records
 from imprint.sources.tables import ledger_schema
 from imprint.streaming.common import EPOCH_COL, epoch_path, run_to_end
 
@@ -30,7 +29,7 @@ def deduplicated_export_stream(spark: SparkSession, source: str, results: DataFr
     return the maintained export."""
     work = work_dir.rstrip("/")
     rows_dir, versions_dir = f"{work}/rows", f"{work}/export_versions"
-    rec, h = layout.record_id, layout.hash_col
+    rec = layout.record_id
     key = layout.export_prefix + rec
     stream = spark.readStream.schema(ledger_schema(layout)).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(source)
@@ -39,13 +38,8 @@ def deduplicated_export_stream(spark: SparkSession, source: str, results: DataFr
         batch.write.mode("overwrite").parquet(epoch_path(rows_dir, epoch_id))
         stored = spark.read.schema(ledger_schema(layout)).parquet(rows_dir).select(*layout.ledger_columns)
         fresh = spark.read.parquet(epoch_path(rows_dir, epoch_id))
-        counts = hash_copies(stored, layout)
-        touched_hashes = fresh.select(h).distinct()
-        touched = join_hash_counts(stored.select(h, rec), touched_hashes, counts, "left_semi", layout) \
-            .select(rec).unionByName(fresh.select(rec)).distinct()
-        singles = counts.where(F.col("copies") == 1).select(h)
-        rows = join_hash_counts(stored.join(touched, rec, "left_semi"), singles, counts, "left_semi", layout)
-        export = export_from_rows(rows, results, layout).withColumn(PRESENT, F.lit(True))
+        touched = touched_records(stored, fresh, layout)
+        export = export_of_records(stored, results, touched, layout).withColumn(PRESENT, F.lit(True))
         markers = touched.select(F.col(rec).alias(key)).withColumn(PRESENT, F.lit(False))
         version = export.unionByName(markers, allowMissingColumns=True)
         version.write.mode("overwrite").parquet(epoch_path(versions_dir, epoch_id))
