@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators import ledger as ledger_ops
@@ -113,8 +112,3 @@ def upsert_current_observations(features: DataFrame, table_dir: str, version: in
     path = f"{table_dir}/version={version}"
     merged.write.mode("overwrite").parquet(path)
     return current_table(spark.read.parquet(path), layout)
-
-
-def strip_order_columns(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """The ledger's published text columns, without the order columns."""
-    return ledger.select(*[F.col(c) for c in layout.ledger_text_columns])
