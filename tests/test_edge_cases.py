@@ -99,3 +99,20 @@ def test_export_keeps_zero_latitude_and_drops_blank(spark):
     out = to_export_layout(df).collect()
     assert [r.mhm_MosquitoHabitatMapperId for r in out] == ["1"]
     assert out[0].mhm_Latitude == "0"
+
+
+def test_stripping_the_name_fragment_must_not_merge_columns():
+    from imprint.functions.columns import renamed_unique
+    assert renamed_unique(["siteId", "mosquitohabitatmapperGenus"]) == ["siteId", "Genus"]
+    with pytest.raises(ValueError):
+        renamed_unique(["mosquitohabitatmapperGenus", "Genus"])
+
+
+def test_ledger_with_a_misspelt_column_is_refused(spark, scratch):
+    from imprint.sources.tables import read_ledger
+    good = spark.createDataFrame([], ledger_schema())
+    good.withColumnRenamed("Userid", "UserId").write.parquet(f"{scratch}/bad_ledger")
+    with pytest.raises(ValueError):
+        read_ledger(spark, f"{scratch}/bad_ledger")
+    good.write.parquet(f"{scratch}/good_ledger")
+    assert read_ledger(spark, f"{scratch}/good_ledger").columns == ledger_schema().fieldNames()
