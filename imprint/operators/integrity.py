@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import EMPTY_SHA256, sha256_hex, thumbnail_url
 from imprint.operators.duplicates import hash_copies, join_hash_counts
+from imprint.operators.summary import duplication_summary
 
 HEX64_PATTERN = r"^[0-9a-f]{64}$"
 
@@ -64,3 +65,12 @@ def false_duplicate_rows(ledger: DataFrame, host: DataFrame, layout: Layout = HA
     return joined.where(kind.isNotNull()).select(
         layout.batch_col, layout.pos_col, layout.record_id, layout.url_col, h, kind.alias("kind")
     )
+
+
+def genuine_duplication_summary(ledger: DataFrame, host: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """The duplication summary over ledger rows whose hash is a real picture: rows
+    hashed from an error page or an empty body (see :func:`false_duplicate_rows`)
+    are left out before duplicates are judged."""
+    false_rows = false_duplicate_rows(ledger, host, layout).select(layout.batch_col, layout.pos_col)
+    genuine = ledger.join(false_rows, [layout.batch_col, layout.pos_col], "left_anti")
+    return duplication_summary(genuine, layout)

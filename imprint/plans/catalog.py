@@ -147,6 +147,11 @@ def false_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.false_duplicate_rows(t.ledger, t.host)
 
 
+def genuine_duplication_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return integrity.genuine_duplication_summary(t.ledger, t.host)
+
+
 # The landed feed.
 
 def feed_observations(spark: SparkSession, folder: str) -> DataFrame:
