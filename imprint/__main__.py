@@ -1,10 +1,11 @@
 """Run a named job over a data folder and write its result.
 
-    python -m imprint JOB --data FOLDER [--out PATH] [--format parquet|csv|show]
+    python -m imprint JOB --data FOLDER [--out PATH] [--format parquet|csv|show] [--order-by COLUMN]
 
 The data folder holds habitat_features, habitat_results, photo_ledger and
 thumbnails as ``<name>.parquet``. With ``--format csv`` the result is written
-in the published quoted CSV dialect.
+in the published quoted CSV dialect; ``--order-by`` range-sorts the rows, as
+the published export is sorted by ``mhm_MosquitoHabitatMapperId``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="show", choices=["parquet", "csv", "show"])
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--order-by", action="append", default=None, help="column to sort the output by")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -35,9 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "show" or not args.out:
         result.show(50, truncate=False)
     elif args.format == "csv":
-        write_quoted_csv(result, args.out, mode="overwrite")
+        write_quoted_csv(result, args.out, order_by=args.order_by, mode="overwrite")
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        (result.orderBy(*args.order_by) if args.order_by else result).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":
