@@ -35,11 +35,6 @@ def scratch():
     return tempfile.mkdtemp(prefix="imprint-test-")
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return f"{data_root()}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def odd_dir():
     return f"{data_root()}/odd"
