@@ -89,3 +89,21 @@ def test_refresh_stream_equals_daily_runs(spark, scratch):
     assert replayed.count() == added.count()
     assert sorted(r[0] for r in added.select("_batch_id").distinct().collect()) == [59, 60]
     assert added.groupBy("_batch_id", "_pos").count().where("count > 1").count() == 0
+
+
+def test_refresh_stream_retries_failed_fetches(spark, scratch):
+    day1 = feature_rows(spark, RUN1, DAY1)
+    day2 = feature_rows(spark, [(20, "u9", None, ("q",), None)], DAY2)
+    host_without_k = host_rows(spark, letters="abcdefghijmnopq")
+    host_with_k = host_rows(spark, letters="abcdefghijkmnopq")
+    landing = f"{scratch}/landing"
+    store = LedgerStore(spark, f"{scratch}/streamed", create=True)
+    work, ckpt = f"{scratch}/work", f"{scratch}/ckpt"
+    land(day1, landing, "a")
+    first = ledger_refresh_stream(spark, f"{landing}/*", store, host_without_k, work, ckpt)
+    assert first.where(F.col("PhotoUrl").contains("/k/")).count() == 0
+    land(day2, landing, "b")
+    second = ledger_refresh_stream(spark, f"{landing}/*", store, host_with_k, work, ckpt)
+    retried = second.where(F.col("PhotoUrl").contains("/k/")).collect()
+    assert len(retried) == 1 and retried[0]["_batch_id"] == 60  # committed with the next landing
+    assert second.where(F.col("PhotoUrl").contains("/q/")).count() == 1
