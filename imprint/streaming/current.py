@@ -4,7 +4,9 @@ A stateful streaming aggregation keeps, per record id, the latest and first
 landing time, the set of landing times and the attributes of a row at the
 latest landing, in the checkpointed state store. Each micro-batch writes the
 records it changed into its own folder; the table is the newest written
-version of each record. A late landing older than the stored version never
+version of each record. Every ``compact_every`` micro-batches the versions are
+folded into a snapshot, so reading the table costs one snapshot plus the few
+folders written after it. A late landing older than the stored version never
 replaces it, and a landing seen twice changes nothing.
 """
 
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators.feed import CURRENT_ATTRIBUTES, LANDED_AT, current_table, prop, record_id
 from imprint.sources.tables import feature_schema
-from imprint.streaming.common import EPOCH_COL, epoch_path, run_to_end
+from imprint.streaming.common import EPOCH_COL, epoch_path, read_optional, run_to_end
 
 
 def current_observations_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                                layout: Layout = HABITAT_MAPPER, files_per_trigger: int = 1) -> DataFrame:
+                                layout: Layout = HABITAT_MAPPER, files_per_trigger: int = 1,
+                                compact_every: int = 50) -> DataFrame:
     """Run the upsert stream over the files at ``source`` until drained and
     return the current observation table."""
     stream = spark.readStream.schema(feature_schema(layout)).option("maxFilesPerTrigger", files_per_trigger) \
@@ -34,7 +37,10 @@ def current_observations_stream(spark: SparkSession, source: str, table_dir: str
     )
 
     def write_changes(changed: DataFrame, epoch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(epoch_path(table_dir, epoch_id))
+        changed.write.mode("overwrite").parquet(epoch_path(f"{table_dir}/changes", epoch_id))
+        if (epoch_id + 1) % compact_every == 0:
+            newest_versions(spark, table_dir, layout).write.mode("overwrite") \
+                .parquet(epoch_path(f"{table_dir}/snapshots", epoch_id))
 
     query = (versions.writeStream.outputMode("update").foreachBatch(write_changes)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -42,11 +48,20 @@ def current_observations_stream(spark: SparkSession, source: str, table_dir: str
     return read_current_table(spark, table_dir, layout)
 
 
+def newest_versions(spark: SparkSession, table_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Per record, the newest written version: the latest snapshot and the changes after it."""
+    snapshots = read_optional(spark, f"{table_dir}/snapshots", None)
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    if snapshots is not None:
+        last = snapshots.agg(F.max(EPOCH_COL)).first()[0]
+        changes = changes.where(F.col(EPOCH_COL) > last).unionByName(
+            snapshots.where(F.col(EPOCH_COL) == last).drop(EPOCH_COL).withColumn(EPOCH_COL, F.lit(last))
+        )
+    value = F.struct(*[c for c in changes.columns if c not in (layout.record_id, EPOCH_COL)])
+    return changes.groupBy(layout.record_id).agg(F.max_by(value, EPOCH_COL).alias("_row")) \
+        .select(layout.record_id, "_row.*")
+
+
 def read_current_table(spark: SparkSession, table_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """The newest written version of every record."""
-    written = spark.read.parquet(table_dir)
-    latest = written.groupBy(layout.record_id).agg(
-        F.max_by(F.struct(*[c for c in written.columns if c not in (layout.record_id, EPOCH_COL)]), EPOCH_COL)
-        .alias("_row")
-    ).select(layout.record_id, "_row.*")
-    return current_table(latest, layout)
+    """The current observation table maintained by the stream at ``table_dir``."""
+    return current_table(newest_versions(spark, table_dir, layout), layout)

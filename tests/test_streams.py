@@ -3,6 +3,7 @@ final state equals the batch job over everything landed."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from golden import RUN1, RUN2, feature_rows, host_rows, results_rows
@@ -28,17 +29,18 @@ def land(df, folder, name):
     df.coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def test_current_table_survives_restart_and_replay(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_current_table_survives_restart_and_replay(spark, scratch, compact_every):
     landing = f"{scratch}/landing"
     day1, day2 = feature_rows(spark, RUN1, DAY1), feature_rows(spark, RUN2, DAY2)
     land(day2, landing, "b")
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    current_observations_stream(spark, f"{landing}/*", table, ckpt)
+    current_observations_stream(spark, f"{landing}/*", table, ckpt, compact_every=compact_every)
     # A late landing older than the stored versions, then the same landing again.
     land(day1, landing, "a")
-    current_observations_stream(spark, f"{landing}/*", table, ckpt)
+    current_observations_stream(spark, f"{landing}/*", table, ckpt, compact_every=compact_every)
     land(day2, landing, "c")
-    got = current_observations_stream(spark, f"{landing}/*", table, ckpt)
+    got = current_observations_stream(spark, f"{landing}/*", table, ckpt, compact_every=compact_every)
     want = current_observations(day1.unionByName(day2))
     assert same_rows(got, want)
     assert got.where(F.col("landings") != 2).count() == 1  # only record 12 landed once
