@@ -6,7 +6,9 @@ all stored rows (one narrow aggregation), rebuilds the export rows of the
 touched records only, and writes them, together with a withdrawal marker for
 each touched record, into a folder named by the micro-batch id. The
 maintained export is, per record, the rows of the newest micro-batch that
-touched it; a record whose newest version has no rows is withdrawn.
+touched it; a record whose newest version has no rows is withdrawn. Every
+``compact_every`` micro-batches the versions are folded into a snapshot, so
+reading the export costs one snapshot plus the folders written after it.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ from pyspark.sql import functions as F
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators.export import export_of_records, touched_records
 from imprint.sources.tables import ledger_schema
-from imprint.streaming.common import EPOCH_COL, epoch_path, run_to_end
+from imprint.streaming.common import EPOCH_COL, epoch_path, read_optional, run_to_end
 
 PRESENT = "_present"
 
 
 def deduplicated_export_stream(spark: SparkSession, source: str, results: DataFrame, work_dir: str,
                                checkpoint: str, layout: Layout = HABITAT_MAPPER,
-                               files_per_trigger: int = 1) -> DataFrame:
+                               files_per_trigger: int = 1, compact_every: int = 50) -> DataFrame:
     """Run the export stream over ledger files at ``source`` until drained and
     return the maintained export."""
     work = work_dir.rstrip("/")
@@ -43,17 +45,31 @@ def deduplicated_export_stream(spark: SparkSession, source: str, results: DataFr
         markers = touched.select(F.col(rec).alias(key)).withColumn(PRESENT, F.lit(False))
         version = export.unionByName(markers, allowMissingColumns=True)
         version.write.mode("overwrite").parquet(epoch_path(versions_dir, epoch_id))
+        if (epoch_id + 1) % compact_every == 0:
+            newest_export_versions(spark, work, layout).write.mode("overwrite") \
+                .parquet(epoch_path(f"{work}/export_snapshots", epoch_id))
 
     query = (stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return read_maintained_export(spark, versions_dir, layout)
+    return read_maintained_export(spark, work, layout)
 
 
-def read_maintained_export(spark: SparkSession, versions_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Per record, the rows of the newest version that touched it, withdrawn records left out."""
+def newest_export_versions(spark: SparkSession, work_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Per record, the rows (or the withdrawal marker) of the newest version that touched it."""
     key = layout.export_prefix + layout.record_id
-    versions = spark.read.parquet(versions_dir)
+    versions = spark.read.parquet(f"{work_dir}/export_versions")
+    snapshots = read_optional(spark, f"{work_dir}/export_snapshots", None)
+    if snapshots is not None:
+        last = snapshots.agg(F.max(EPOCH_COL)).first()[0]
+        versions = versions.where(F.col(EPOCH_COL) > last).unionByName(
+            snapshots.where(F.col(EPOCH_COL) == last).drop(EPOCH_COL).withColumn(EPOCH_COL, F.lit(last))
+        )
     newest = versions.groupBy(key).agg(F.max(EPOCH_COL).alias(EPOCH_COL))
-    return versions.join(newest, [key, EPOCH_COL], "left_semi").where(F.col(PRESENT)) \
+    return versions.join(newest, [key, EPOCH_COL], "left_semi").drop(EPOCH_COL)
+
+
+def read_maintained_export(spark: SparkSession, work_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """The maintained export: newest versions, withdrawn records left out."""
+    return newest_export_versions(spark, work_dir, layout).where(F.col(PRESENT)) \
         .select(*layout.export_output_columns)

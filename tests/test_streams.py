@@ -46,7 +46,8 @@ def test_current_table_survives_restart_and_replay(spark, scratch, compact_every
     assert got.where(F.col("landings") != 2).count() == 1  # only record 12 landed once
 
 
-def test_summary_and_export_streams_match_batch_after_restart(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, compact_every):
     store = LedgerStore(spark, f"{scratch}/ledger", create=True)
     host, results = host_rows(spark), results_rows(spark)
     day1 = feature_rows(spark, RUN1, DAY1)
@@ -59,12 +60,12 @@ def test_summary_and_export_streams_match_batch_after_restart(spark, scratch):
     first = duplication_summary_stream(spark, f"{landing}/*", work, ckpt).first()
     assert tuple(first) == (6, 16, 3, 13, 4, 9, 3, 5)
     ework, eckpt = f"{scratch}/exp", f"{scratch}/exp_ckpt"
-    before = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt)
+    before = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, compact_every=compact_every)
     assert before.where("mhm_MosquitoHabitatMapperId = '2'").count() == 1
     land(ledger.where("_batch_id = 1"), landing, "b1")
     final = duplication_summary_stream(spark, f"{landing}/*", work, ckpt)
     assert tuple(final.first()) == tuple(duplication_summary(ledger).first())
-    after = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt)
+    after = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, compact_every=compact_every)
     assert same_rows(after, deduplicated_export(ledger, results))
     assert after.where("mhm_MosquitoHabitatMapperId = '2'").count() == 0  # withdrawn: a new copy arrived
 
