@@ -11,8 +11,9 @@ replay harmless.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.sources.tables import ledger_schema, read_ledger
@@ -85,3 +86,33 @@ class LedgerStore:
          .mode("overwrite")
          .partitionBy(self.layout.batch_col)
          .parquet(self.batches_dir))
+
+
+def import_ledger(spark: SparkSession, path: str, batch_id: int = 0, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """A ledger stored without order columns (the 32 text columns only), given
+    its order: every row joins batch ``batch_id`` and its position is its row
+    index in the file, so "first" and list order follow the stored row order.
+    Several files are ordered by path; their positions follow one another.
+    Write the result as the base of a :class:`LedgerStore`.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in layout.ledger_text_columns])
+    stored = spark.read.parquet(path).schema.fieldNames()
+    missing = [c for c in layout.ledger_text_columns if c not in stored]
+    if missing:
+        raise ValueError(f"ledger at {path} lacks columns {missing}")
+    rows = spark.read.schema(text).parquet(path).select(
+        *layout.ledger_text_columns,
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
+    )
+    # One row per file: a bounded table, numbered in path order.
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0).cast("long")),
+    ).select("_file", "_offset")
+    return rows.join(F.broadcast(files), "_file").select(
+        *layout.ledger_text_columns,
+        F.lit(batch_id).cast("long").alias(layout.batch_col),
+        (F.col("_offset") + F.col("_row")).cast("long").alias(layout.pos_col),
+    )

@@ -116,3 +116,19 @@ def test_ledger_with_a_misspelt_column_is_refused(spark, scratch):
         read_ledger(spark, f"{scratch}/bad_ledger")
     good.write.parquet(f"{scratch}/good_ledger")
     assert read_ledger(spark, f"{scratch}/good_ledger").columns == ledger_schema().fieldNames()
+
+
+def test_import_keeps_the_stored_row_order(spark, scratch):
+    from imprint.sinks.ledger_store import import_ledger
+    full = ledger_rows(spark, [
+        {"MosquitoHabitatMapperId": str(i), "PhotoUrl": f"u{i}", "ThumbnailSHA256Hash": f"h{i % 4}",
+         "_batch_id": 0, "_pos": i} for i in range(10)
+    ])
+    text_only = full.drop("_batch_id", "_pos").orderBy("PhotoUrl")
+    text_only.coalesce(1).write.parquet(f"{scratch}/old")
+    text_only.coalesce(1).write.parquet(f"{scratch}/old2")
+    imported = import_ledger(spark, f"{scratch}/old").collect()
+    assert [r._pos for r in sorted(imported, key=lambda r: r.PhotoUrl)] == list(range(10))
+    assert {r._batch_id for r in imported} == {0}
+    both = import_ledger(spark, f"{scratch}/old*").collect()
+    assert sorted(r._pos for r in both) == list(range(20))
