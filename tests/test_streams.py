@@ -65,6 +65,8 @@ def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, co
     land(ledger.where("_batch_id = 1"), landing, "b1")
     final = duplication_summary_stream(spark, f"{landing}/*", work, ckpt)
     assert tuple(final.first()) == tuple(duplication_summary(ledger).first())
+    report = "\n".join(r.value for r in spark.read.text(f"{work}/report").collect())
+    assert "Occurrences of image duplication: 8/18" in report
     after = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, compact_every=compact_every)
     assert same_rows(after, deduplicated_export(ledger, results))
     assert after.where("mhm_MosquitoHabitatMapperId = '2'").count() == 0  # withdrawn: a new copy arrived
