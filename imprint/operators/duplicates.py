@@ -113,13 +113,12 @@ def unique_photo_rows(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
     return join_hash_counts(ledger, singles, counts, "left_semi", layout).select(*ledger.columns)
 
 
-def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Ledger rows with ``copies`` (per hash), ``n_obs`` (per hash and record) and
-    ``n_type`` (per hash and photo type).
+def duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> tuple[DataFrame, DataFrame]:
+    """(per-key counts, per-key rows): one row per (hash, record, type) with
+    ``copies``, ``n_obs`` and ``n_type``, and the same keys with their row count.
 
-    The ledger is aggregated once to (hash, record, type) counts; the three
-    counts are sums over that aggregate, whose shuffle Spark reuses, and are
-    joined back to the rows on all three keys.
+    The ledger is aggregated once to (hash, record, type); the three counts are
+    sums over that aggregate, whose shuffle Spark reuses.
     """
     h, r, t = layout.hash_col, layout.record_id, layout.type_col
     per_key = ledger.groupBy(h, r, t).agg(F.count(F.lit(1)).alias("_c"))
@@ -138,6 +137,14 @@ def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
         .withColumn(N_TYPE, F.element_at("_by_type", F.col(t))) \
         .join(per_obs, [h, r], "inner") \
         .select(h, r, t, COPIES, N_OBS, N_TYPE)
+    return counts, per_key
+
+
+def with_duplication_counts(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Ledger rows with ``copies`` (per hash), ``n_obs`` (per hash and record) and
+    ``n_type`` (per hash and photo type)."""
+    h, r, t = layout.hash_col, layout.record_id, layout.type_col
+    counts, per_key = duplication_counts(ledger, layout)
     hot_rows = hot_keys(per_key, [h, r, t], "_c", hot_key_rows(ledger))
     return join_by_key(ledger, counts, [h, r, t], hot_rows)
 
@@ -183,9 +190,13 @@ def flag_across_types(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
 
 
 def observation_duplicate_flags(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Each record with every duplication kind rolled up: true when any row meets it."""
+    """Each record with every duplication kind rolled up: true when any row meets it.
+
+    The kinds depend only on a row's (hash, record, type) counts, so they are
+    rolled up from those keys without joining back to the ledger rows.
+    """
     kinds = duplication_kinds(layout)
-    counted = with_duplication_counts(ledger, layout)
+    counted, _ = duplication_counts(ledger, layout)
     return counted.groupBy(layout.record_id).agg(
         *[F.bool_or(cond).alias(name) for name, cond in kinds.items()]
     )

@@ -14,13 +14,13 @@ from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import blank_missing, ledger_order, type_rank
 from imprint.operators.duplicates import (
     COPIES,
+    duplication_counts,
     duplication_kinds,
     hash_copies,
     join_hash_counts,
     keep_first_instance,
     unique_photo_rows,
     with_copies,
-    with_duplication_counts,
 )
 
 
@@ -142,7 +142,7 @@ def export_with_flags(ledger: DataFrame, results: DataFrame, layout: Layout = HA
     """The deduplicated export with flags saying whether, and how, duplicates
     were removed from each record (judged over all its ledger rows)."""
     kinds = duplication_kinds(layout)
-    flags = with_duplication_counts(ledger, layout).groupBy(layout.record_id).agg(
+    flags = duplication_counts(ledger, layout)[0].groupBy(layout.record_id).agg(
         F.bool_or(kinds["removed"]).alias("removed_duplicate"),
         *[F.bool_or(kinds[k]).alias(k) for k in EXPORT_FLAGS[1:]],
     )
