@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import first_row_order, month_of
 from imprint.operators.duplicates import COPIES, hash_copies, join_hash_counts, with_copies
+from imprint.operators.summary import approx_distinct
 
 def _one() -> Column:
     return F.lit(1)
@@ -233,10 +234,11 @@ def user_running_duplicates(ledger: DataFrame, layout: Layout = HABITAT_MAPPER)
     )
 
 
-def approximate_monthly_users(ledger: DataFrame, rsd: float = 0.02, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Per month of measurement: exact photo count, estimated distinct users and images."""
+def approximate_monthly_users(ledger: DataFrame, lg_config_k: int = 12, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Per month of measurement: exact photo count, estimated distinct users and images
+    (see :func:`imprint.operators.summary.approx_distinct`)."""
     return ledger.groupBy(month_of(F.col(layout.measured_at), layout).alias("month")).agg(
         F.count(_one()).alias("photos"),
-        F.approx_count_distinct(layout.user, rsd).cast("double").alias("users"),
-        F.approx_count_distinct(layout.hash_col, rsd).cast("double").alias("images"),
+        approx_distinct(F.col(layout.user), lg_config_k).cast("double").alias("users"),
+        approx_distinct(F.col(layout.hash_col), lg_config_k).cast("double").alias("images"),
     )

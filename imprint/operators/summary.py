@@ -58,18 +58,25 @@ def duplication_summary(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> D
     )
 
 
-def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.02,
+def approx_distinct(col: Column, lg_config_k: int = 12) -> Column:
+    """Estimated distinct non-null values, from a mergeable HyperLogLog sketch.
+
+    The sketch keeps exact lists while few values are seen, so small counts
+    are exact; with ``lg_config_k`` 12 the relative standard error is about
+    1.6%, so an estimate is within 5% with about 99.7% probability. Sketches
+    merge across tasks as compact binaries, without a shuffle by value.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
+def approximate_duplication_summary(ledger: DataFrame, lg_config_k: int = 12,
                                     layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """The summary with HyperLogLog++ distinct counts of records and users, as doubles.
+    """The summary with sketched distinct counts of records and users, as doubles.
 
     Photo and image counts are exact: they come from the per-hash counts that
     are needed anyway to tell duplicate rows. Records and users are estimated
-    with relative standard deviation ``rsd``; with 0.02 (2^12 registers per
-    sketch) 5% is 2.5 standard deviations, so an estimate misses it with about
-    1% probability, and two of a handful of distinct values share a register
-    with under 1% probability. A smaller ``rsd`` widens every sketch's
-    aggregation buffer. The sketches merge in one global aggregation instead
-    of a shuffle by record and by user.
+    with :func:`approx_distinct`, merged in one global aggregation instead of a
+    shuffle by record and by user.
     """
     counts = hash_copies(ledger, layout)
     copies = F.col(COPIES)
@@ -85,7 +92,7 @@ def approximate_duplication_summary(ledger: DataFrame, rsd: float = 0.02,
 
     def approx(c: str, cond: Column | None = None) -> Column:
         col = F.col(c) if cond is None else F.when(cond, F.col(c))
-        return F.approx_count_distinct(col, rsd)
+        return approx_distinct(col, lg_config_k)
 
     estimated = flagged.agg(
         approx(layout.record_id, dup).alias("duplicate_observations"),
