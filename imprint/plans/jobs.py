@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators import ledger as ledger_ops
@@ -44,7 +45,8 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
     out = out_dir.rstrip("/")
     spark = features.sparkSession
     ledger = store.read()
-    batch_id = store.next_batch_id()
+    top = ledger.agg(F.max(layout.batch_col)).first()[0]
+    batch_id = 0 if top is None else int(top) + 1
     rows = ledger_ops.new_photo_rows(features, ledger, layout)
     needed = ledger_ops.needed_thumbnails(rows, layout)
     if host is not None:

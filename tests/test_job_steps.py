@@ -68,3 +68,13 @@ def test_current_table_upsert_is_idempotent(spark, scratch):
     upsert_current_observations(day1, table, 1)          # a late, older landing
     final = upsert_current_observations(day2, table, 2)  # the same landing again
     assert same_rows(final, current_observations(day1.unionByName(day2)))
+
+
+def test_published_export_parts_read_in_order(spark, scratch):
+    ledger, results = two_runs(spark, scratch), results_rows(spark)
+    publish_export(ledger, results, f"{scratch}/parts")
+    ids = []
+    for part in sorted(glob.glob(f"{scratch}/parts/part-*")):
+        lines = open(part, encoding="utf-8").read().splitlines()[1:]
+        ids += [line.split('","')[19] for line in lines]
+    assert ids == sorted(ids) == ["1", "10", "4", "5"]
