@@ -56,3 +56,38 @@ def test_history_ends_at_summary_and_repartitioning_changes_nothing(spark, rows)
     assert tuple(last)[1:] == s
     flags = duplicates.observation_duplicate_flags(ledger).collect()
     assert all(f.removed == (f.within_observation or f.across_observations) for f in flags)
+
+
+url_list = st.one_of(st.none(), st.lists(st.integers(0, 30), min_size=1, max_size=4))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(url_list, url_list, url_list), min_size=1, max_size=8))
+def test_regrouping_undoes_the_photo_reshape(spark, lists):
+    import datetime as dt
+
+    from golden import feature_rows
+    from imprint.operators.export import regroup
+    from imprint.operators.feed import current_photo_tokens
+    from imprint.operators.ledger import candidate_rows, number_batch
+
+    # Made-up records whose lists hold only photo URLs; repeats inside a list are allowed.
+    observations = []
+    for i, (larva, water, abdomen) in enumerate(lists):
+        tokens = [None if ls is None else tuple(f"p{n}" for n in ls) for ls in (larva, water, abdomen)]
+        observations.append((i + 1, f"u{i % 2}", *tokens))
+    features = feature_rows(spark, observations, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))
+    from pyspark.sql import functions as F
+
+    candidates = candidate_rows(current_photo_tokens(features))
+    rows = number_batch(candidates.withColumn("ThumbnailSHA256Hash", F.sha2("PhotoUrl", 256)), 0)
+    regrouped = {r.MosquitoHabitatMapperId: r for r in regroup(rows).collect()}
+    for oid, _, *tokens in observations:
+        # Record 7 of the made-up feed comes from another source and is not photographed.
+        if oid == 7 or all(t is None for t in tokens):
+            assert str(oid) not in regrouped
+            continue
+        got = regrouped[str(oid)]
+        for col, toks in zip(("LarvaFullBodyPhotoUrls", "WaterSourcePhotoUrls", "AbdomenCloseupPhotoUrls"), tokens):
+            want = "" if toks is None else "; ".join(f"https://img.example.org/{t}/original.jpg" for t in toks)
+            assert got[col] == want
