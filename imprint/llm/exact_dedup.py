@@ -14,56 +14,34 @@ table with far more texts than slots shuffles more of its rows, up to all.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from imprint.llm.filters import hits, slot_bitmap, slot_bits
 from imprint.llm.stages import stored
 from imprint.operators.duplicates import hot_key_rows, hot_keys, join_by_key
 
-MAX_SLOT_BITS = 26
-
-
 def text_digest(text: Column) -> Column:
     """Lower-case hex SHA-256 of the unchanged text in UTF-8; null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def slots(digest: Column, bits: int) -> list[Column]:
-    """The filter's two slots for a digest."""
-    key = F.xxhash64(digest)
-    return [F.shiftrightunsigned(key, 64 - bits), F.shiftrightunsigned(F.shiftleft(key, 32), 64 - bits)]
-
-
-def repeated_slots(digests: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of the slots set more than once, packed in 64-bit words."""
-    words = (
-        digests.select(F.explode(F.array(*slots(F.col("text_sha256"), bits))).alias("slot"))
-        .groupBy("slot").count().where("count > 1")
-        .groupBy(F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("set"))
-        .toArrow()
-    )
-    bitmap = np.zeros(max(1, (1 << bits) >> 6), np.int64)
-    bitmap[words["word"].to_numpy()] = words["set"].to_numpy()
-    return bitmap.view(np.uint64)
-
-
 def possibly_repeated(digests: DataFrame, rows: int) -> Column:
     """A test of column ``text_sha256``: true for every text that has a copy.
 
-    The test runs on the two slots only, never on texts.
+    The test runs on hashes only, never on texts.
     """
-    bits = int(np.clip(np.ceil(np.log2(max(rows, 1))) + 5, 10, MAX_SLOT_BITS))
-    bitmap = digests.sparkSession.sparkContext.broadcast(repeated_slots(digests, bits))
+    keys = digests.select(F.xxhash64("text_sha256").alias("key"))
+    bitmap = digests.sparkSession.sparkContext.broadcast(slot_bitmap(keys, "key", slot_bits(rows), least=2))
 
-    @F.pandas_udf("boolean")
-    def in_filter(first, second):
-        hit = np.ones(len(first), bool)
-        for slot in (first.to_numpy(), second.to_numpy()):
-            hit &= (bitmap.value[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
-        return type(first)(hit)
+    @F.arrow_udf("boolean")
+    def in_filter(key: pa.Array) -> pa.Array:
+        found = np.zeros(len(key), bool)
+        found[hits(bitmap.value, key.to_numpy().view(np.uint64))] = True
+        return pa.array(found)
 
-    return in_filter(*slots(F.col("text_sha256"), bits))
+    return in_filter(F.xxhash64("text_sha256"))
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

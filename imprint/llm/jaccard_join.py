@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from imprint.llm import words
 from imprint.llm.components import components, star_links
-from imprint.llm.stages import small, stored
+from imprint.llm.stages import small, stored, without
 from imprint.operators.duplicates import hot_key_rows, hot_keys, join_by_key
 
 SHORT = 64  # sets below this size find candidates by runs of hashes
@@ -288,6 +288,5 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of similar texts: that with the least id."""
-    groups = stored(similar_groups(docs, width, percent, id_col, text_col), "groups")
-    dropped = stored(groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct(), "dropped")
-    return docs.join(small(dropped), id_col, "left_anti")
+    groups = similar_groups(docs, width, percent, id_col, text_col)
+    return without(docs, groups.where(F.col(id_col) > F.col("component_id")).select(id_col), id_col)

@@ -26,3 +26,10 @@ def small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df``, marked for broadcast if it has at most ``limit`` rows (counted now).
     Meant for narrow tables that are already stored."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` less the rows whose id is in the one column of ``ids``. Columns and their
+    order stay, and so do rows with a null id."""
+    dropped = stored(ids.toDF("_dropped_id").distinct(), "dropped")
+    return docs.join(small(dropped), F.col(id_col) == F.col("_dropped_id"), "left_anti")
