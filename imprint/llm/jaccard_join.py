@@ -10,8 +10,9 @@ enough of them to give the same connected groups, in three steps:
    texts with an equal part. Short texts use runs of neighbouring hashes, which
    follows from the same count. A passage that thousands of texts share doesn't
    bring them together, since every part also holds n-grams of the rest.
-2. **Groups.** Texts connected by candidate links form groups; most hold a few
-   texts. Large ones are dealt into blocks of bounded size.
+2. **Groups.** All texts with an equal part are gathered around the first of them,
+   so every candidate pair meets in some group; most groups hold a few texts. Large
+   ones are dealt into blocks of bounded size.
 3. **Signature trees.** In each group a tree holds, per node, the OR and the AND
    of its texts' n-gram bitmaps and their range of sizes. Two trees are walked
    together; a pair of nodes is dropped when no text below one can overlap enough
@@ -55,24 +56,26 @@ def run_lengths(size: int, percent: int) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=1000)
-def parts(largest: int, other: int, percent: int, salt: int) -> tuple[np.ndarray, np.uint64, int]:
-    """Bounds of the hash range's parts for sets up to these sizes, their salt, and
-    how many parts may be empty before another key is needed."""
-    unshared = (100 - percent) * (largest + other) // (100 + percent)
-    count = unshared + 2 + unshared // 40
-    bounds = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
-    return bounds, np.uint64(pow(words.BASE, salt + 2, 1 << 64)), count - unshared - 1
+def size_class(size: int, percent: int) -> int:
+    """Classes grow by the ratio that two linked sets may differ by, so a linked set is
+    of the same class or the next."""
+    limit, k = SHORT, 0
+    while (limit := -(-100 * limit // percent)) <= size:
+        k += 1
+    return k
 
 
-def part_bounds(size: int, percent: int):
-    """The partings that apply to a set: that of its size class, and that of a class
-    limit if a linked set may lie beyond it."""
-    k = (size // SHORT).bit_length() - 1
-    low, high = SHORT << k, SHORT << (k + 1)
-    yield parts(high - 1, high - 1, percent, 2 * k)
-    for limit, salt in ((low, 2 * k - 1), (high, 2 * k + 1)):
-        if limit > SHORT and -(-percent * limit // 100) <= size <= 100 * (limit - 1) // percent:
-            yield parts(limit - 1, 100 * (limit - 1) // percent, percent, salt)
+@lru_cache(maxsize=1000)
+def parts(k: int, percent: int) -> tuple[np.ndarray, np.uint64, int]:
+    """Bounds of the hash range's parts for pairs whose larger set is of class k, a salt
+    for the class, and how many parts may be empty before another key is needed."""
+    limit = SHORT
+    for _ in range(k + 1):
+        limit = -(-100 * limit // percent)
+    unshared = (100 - percent) * 2 * (limit - 1) // (100 + percent)
+    count = unshared + 2 + unshared // 40
+    bounds = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
+    return bounds, np.uint64(pow(words.BASE, k + 2, 1 << 64)), count - unshared - 1
 
 
 def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -83,7 +86,8 @@ def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     if size >= SHORT:
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(words.mix(shingles), out=sums[1:])
-        for bounds, salt, spare in part_bounds(size, percent):
+        k = size_class(size, percent)
+        for bounds, salt, spare in (parts(k, percent), parts(k + 1, percent)):
             ends = np.concatenate(([0], np.searchsorted(shingles, bounds), [size]))
             full = np.flatnonzero(ends[1:] > ends[:-1])
             by_runs |= len(bounds) + 1 - len(full) > spare
@@ -264,20 +268,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(sketch(texts, width, percent), "sketch")
     links = star_links(found.select(F.explode("keys").alias("key"), "node"), "key", "node")
-    groups = components(links).withColumnRenamed("root", "group")
+    links = stored(links, "links")
+    cells = links.select("a", F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.collect_set("a").alias("cells"))
     classes = stored(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
-    chosen = stored(groups.join(classes, "node").select("group", "node", F.col("first").alias("doc_id")), "chosen")
+    chosen = stored(cells.join(classes, "node").select("node", "cells", F.col("first").alias("doc_id")), "chosen")
 
     def sets(batches):
         for batch in words.text_blocks(batches):
             found = shingle_sets(batch.column("text"), width)
             sizes = np.array([len(s) for s in found], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), batch.column("node"), pa.array(sizes), words.long_lists(words.longs(np.concatenate(found)), sizes)],
-                ["group", "node", "n", "shingles"])
+                [batch.column("cells"), batch.column("node"), pa.array(sizes), words.long_lists(words.longs(np.concatenate(found)), sizes)],
+                ["cells", "node", "n", "shingles"])
 
-    candidates = texts.join(small(chosen), "doc_id").select("group", "node", "text").mapInArrow(sets, "group long, node long, n long, shingles array<long>")
-    roots = stored(components(verified_links(stored(candidates, "sets"), percent, block_shingles)), "roots")
+    candidates = stored(texts.join(small(chosen), "doc_id").select("cells", "node", "text").mapInArrow(
+        sets, "cells array<long>, node long, n long, shingles array<long>"), "sets").withColumn("group", F.explode("cells")).drop("cells")
+    roots = stored(components(verified_links(candidates, percent, block_shingles)), "roots")
     least = roots.join(classes, "node").groupBy("root").agg(F.min("first").alias("component_id"))
     ids = classes.join(roots.join(least, "root"), "node", "left").select("node", "copies", F.coalesce("component_id", "first").alias("component_id"))
     hot = hot_keys(ids, ["node"], "copies", hot_key_rows(docs))
