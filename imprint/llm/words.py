@@ -42,6 +42,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    prefixes: tuple[np.ndarray, ...] = ()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -112,8 +113,9 @@ def cuts(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray, size: int) ->
     return [*out, len(data)]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = BY_SPACE) -> Words:
-    """Every word of every text. Memory beyond the result is bounded by the block
+def split_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = BY_SPACE, prefixes: tuple[int, ...] = ()) -> Words:
+    """Every word of every text; for each length in ``prefixes`` also the hashes of the
+    words' first bytes (0 for words that aren't longer). Memory beyond the result is bounded by the block
     size and the longest word."""
     found = []
     edges = cuts(data, offsets, fold, BLOCK_BYTES)
@@ -130,9 +132,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = BY_SPA
         before[:-1] = inside[1:]
         before[firsts[firsts > 0] - 1] = False
         ends = np.flatnonzero(inside & ~before) + 1
-        found.append((span_hashes(prefix_sums(folded), starts, ends), starts + a, ends + a))
-    hashes, starts, ends = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
-    return Words(hashes.astype(np.uint64), starts, ends, np.searchsorted(starts, offsets))
+        sums = prefix_sums(folded)
+        heads = [np.where(ends - starts > n, span_hashes(sums, starts, np.minimum(starts + n, ends)), 0) for n in prefixes]
+        found.append((starts + a, ends + a, span_hashes(sums, starts, ends), *heads))
+    starts, ends, hashes, *heads = (np.concatenate(x) for x in zip(*found, strict=True))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), tuple(heads))
 
 
 def lower_latin(data: np.ndarray) -> np.ndarray:
