@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imprint.llm import decontaminate, exact_dedup, factorisation, jaccard_join, pieces
+from imprint.llm import (
+    chat_format,
+    decontaminate,
+    exact_dedup,
+    factorisation,
+    jaccard_join,
+    personal_data,
+    pieces,
+    repeated_text,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +66,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = factorisation.train(docs, table(spark, folder, "labels").where(~held_out))
     return factorisation.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score. One of four folds is held out of training."""
+    docs, held_out = table(spark, folder, "documents"), fold(4) == 2
+    grammar = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, grammar).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "clauses")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, and whether it exceeds a context of 4,096 tokens."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), piece_model(), limit=4096)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur elsewhere too."""
+    return repeated_text.remove_repeats(table(spark, folder, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's e-mail and IP addresses, card and phone numbers."""
+    docs = table(spark, folder, "documents")
+    return personal_data.summary(personal_data.find_personal_data(docs, personal_data.train(docs)))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles repaired, as chat text."""
+    return chat_format.format_chats(table(spark, folder, "conversations"))
