@@ -6,15 +6,16 @@ segmentations that end there; the backward pass starts at the end and draws each
 piece with its share of that sum. So every segmentation comes up with exactly its
 probability, and the draws depend only on the row's key and the seed.
 
-No piece of a vocabulary that splits at white space crosses from a word into the
-next space, so a text's lattice falls apart into independent words. The forward
-pass is taken once per distinct word of a batch, and all occurrences are sampled
-together.
+Between two bytes that are neighbours in no piece of the vocabulary, such as a letter
+and a following space, every segmentation has a boundary. There a text's lattice falls
+apart into independent stretches, called words here. The forward pass is taken once per
+distinct word of a block, and all occurrences are sampled together.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 from imprint.llm import words
 
-LONGEST_WORD = 64  # bytes; a longer run without a space is cut there
+BLOCK_BYTES = 2 << 20
+BLOCK_PIECES = 1 << 19
+LONGEST_WORD = 64  # bytes; a longer one is cut there
 BYTE_WEIGHT = np.exp(-12.0)
 SCALE = 5.0  # weights carry exp(SCALE) per byte, which cancels out and avoids underflow
 TABLE_BITS = 20
@@ -47,6 +50,7 @@ class Vocabulary(NamedTuple):
     piece: np.ndarray
     longest: int
     byte_ids: np.ndarray
+    joined: np.ndarray  # for each pair of bytes whether any piece holds them side by side
 
 
 def raw_hash(text: bytes) -> int:
@@ -78,12 +82,11 @@ def vocabulary(model_file: str, smoothness: float) -> Vocabulary:
         elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             texts.append(b"")
         else:
-            text = piece.replace("▁", " ")
-            if " " in text.lstrip(" "):
-                raise ValueError(f"piece {piece!r} crosses a word boundary; such vocabularies aren't supported")
-            texts.append(text.encode())
+            texts.append(piece.replace("▁", " ").encode())
             weights[i] = (max(-model.get_score(i), 0) if model.get_score(i) > -1e8 else 100) + 3
             weights[i] **= -smoothness
+    joined = np.zeros(1 << 16, bool)
+    joined[[a << 8 | b for text in texts for a, b in pairwise(text)]] = True
     prefixes: dict[bytes, int] = {}
     for i, text in enumerate(texts):
         for n in range(1, len(text)):
@@ -95,7 +98,7 @@ def vocabulary(model_file: str, smoothness: float) -> Vocabulary:
     keys, piece = keys[order], np.array(list(prefixes.values()))[order]
     slots = np.searchsorted(slot_of(keys), np.arange((1 << TABLE_BITS) + 1)).astype(np.int32)
     return Vocabulary(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))), weights,
-                      slots, keys, piece, max(map(len, texts)), byte_ids)
+                      slots, keys, piece, max(map(len, texts)), byte_ids, joined)
 
 
 def look_up(vocab: Vocabulary, hashes: np.ndarray) -> np.ndarray:
@@ -194,11 +197,11 @@ def spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(data, offsets[filled], 32), offsets + np.concatenate(([0], np.cumsum(np.diff(offsets) > 0)))
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at a text's start, a space after another byte, and around control bytes."""
+def word_starts(vocab: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at a text's start, and between bytes that no piece joins."""
     start = np.zeros(len(data) + 1, bool)
     start[offsets] = True
-    start[1:-1] |= (data[1:] == 32) & (data[:-1] != 32) | (data[1:] < 32) | (data[:-1] < 32)
+    start[1:-1] |= ~vocab.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
     at = np.flatnonzero(start)
     long = np.flatnonzero(np.diff(at) > LONGEST_WORD)
     more = []
@@ -215,7 +218,7 @@ def sample_pieces(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, seed: in
     data, offsets = spaced(*words.text_bytes(texts))
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-    bounds = word_starts(data, offsets)
+    bounds = word_starts(vocab, data, offsets)
     starts, ends = bounds[:-1], bounds[1:]
     sums = words.prefix_sums(RAW[data])
     hashes = (sums[ends] - sums[starts]) * words.powers(words.INVERSE, len(sums))[starts]
@@ -276,7 +279,7 @@ def encode(docs: DataFrame, model_file: str, key_cols: tuple[str, ...] = ("doc_i
     def segment(texts: pa.Array, keys: pa.Array) -> pa.Array:
         vocab = vocabulary(_local("", name), smoothness)
         table = pa.RecordBatch.from_arrays([texts, keys], ["text", "key"])
-        parts = [sample_pieces(vocab, b.column("text"), b.column("key").to_numpy().view(np.uint64), seed) for b in words.text_blocks([table])]
+        parts = [sample_pieces(vocab, b.column("text"), b.column("key").to_numpy().view(np.uint64), seed) for b in words.text_blocks([table], BLOCK_BYTES)]
         if not parts:
             return pa.array([], pa.list_(pa.int32()))
         pieces, counts = map(np.concatenate, zip(*parts, strict=True))
@@ -293,7 +296,9 @@ def decode(docs: DataFrame, model_file: str, pieces_col: str = "pieces") -> Data
     def join(lists: pa.Array) -> pa.Array:
         vocab = vocabulary(_local("", name), 1.0)
         texts = []
-        for part in (lists.slice(i, 256) for i in range(0, len(lists), 256)):
+        lengths = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+        groups = np.append(np.unique(np.cumsum(lengths) // BLOCK_PIECES, return_index=True)[1], len(lists))
+        for part in (lists.slice(a, b - a) for a, b in pairwise(groups.tolist())):
             ids = part.flatten().to_numpy(zero_copy_only=False)
             ends = np.concatenate(([0], np.cumsum(np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))))
             size = (vocab.starts[1:] - vocab.starts[:-1])[ids]
