@@ -170,6 +170,7 @@ def keep_good(docs: DataFrame, model: Model, least: float = 0.5, text_col: str =
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(probability(raw_scores(shared.value, *features(texts))[0]), pa.float64())
+        blocks = words.text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], 2 << 20)
+        return pa.array(np.concatenate([np.zeros(0), *(probability(raw_scores(shared.value, *features(b.column("text")))[0]) for b in blocks)]), pa.float64())
 
     return docs.where(quality(F.col(text_col)) >= least)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from imprint.llm.stages import stored
 from imprint.llm.words import text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
@@ -191,7 +192,8 @@ def train(docs: DataFrame, sample_rows: int = 2_000, text_col: str = "text") ->
     text = F.col(text_col)
     first = F.regexp_instr(text, F.lit("[0-9@]"))
     chosen = docs.where(text.rlike("[0-9@]")).select(F.substr(text, F.greatest(first - 200, F.lit(1)), F.lit(2000)).alias("text"))
-    return fit([r["text"] for r in chosen.orderBy(F.xxhash64("text"), "text").limit(sample_rows).collect()])
+    sample = stored(chosen.orderBy(F.xxhash64("text"), "text").limit(sample_rows), "sample")
+    return fit([r["text"] for r in sample.collect()])
 
 
 def find_personal_data(docs: DataFrame, weights: Weights, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
