@@ -18,7 +18,7 @@ from imprint.config import HABITAT_MAPPER, Layout
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 # A measurement time in the feed's format: YYYY-MM-DDTHH:MM:SS.
-ISO_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def split_tokens(list_col: Column, layout: Layout = HABITAT_MAPPER) -> Column:
@@ -113,8 +113,3 @@ def renamed_unique(names: list[str], layout: Layout = HABITAT_MAPPER) -> list[st
             raise ValueError(f"columns {seen[after]!r} and {before!r} both become {after!r}")
         seen[after] = before
     return out
-
-
-def cast_all_to_text(df: DataFrame) -> DataFrame:
-    """Every column as text, NULL kept."""
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])

@@ -45,7 +45,7 @@ def hot_keys(counts: DataFrame, keys: list[str], rows_col: str, threshold: int,
              cap: int = MAX_HOT_KEYS) -> DataFrame:
     """The keys of ``counts`` with more than ``threshold`` rows, at most ``cap``
     of them (the largest), so the result can be broadcast."""
-    return counts.where(F.col(rows_col) > threshold).orderBy(F.col(rows_col).desc()).limit(cap).select(*keys)
+    return counts.where(F.col(rows_col) > threshold).orderBy(F.col(rows_col).desc(), *keys).limit(cap).select(*keys)
 
 
 def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], hot: DataFrame, how: str = "inner") -> DataFrame:

@@ -31,7 +31,7 @@ POSITION = "position"
 TOKEN = "_token"
 
 # A plain decimal number, as coordinates are written in the feed.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def prop(name: str, layout: Layout = HABITAT_MAPPER) -> Column:
@@ -243,7 +243,7 @@ def landing_lag(features: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFra
     per_id = per_landing.groupBy(layout.record_id).agg(
         F.min(LANDED_AT).alias("first_landed_at"), F.min_by("_m", LANDED_AT).alias("_m")
     )
-    measured = F.try_to_timestamp(F.col("_m"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    measured = F.try_to_timestamp(F.concat("_m", F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     return per_id.select(
         layout.record_id, measured.alias("measured_at"), "first_landed_at",
     ).where(F.col("measured_at").isNotNull()).withColumn(

@@ -10,7 +10,7 @@ from imprint.functions.columns import EMPTY_SHA256, sha256_hex, thumbnail_url
 from imprint.operators.duplicates import hash_copies, join_hash_counts
 from imprint.operators.summary import duplication_summary
 
-HEX64_PATTERN = r"^[0-9a-f]{64}$"
+HEX64_PATTERN = r"^[0-9a-f]{64}\z"
 
 
 def require_ledger_columns(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> None:

@@ -66,11 +66,6 @@ class LedgerStore:
             return self.spark.createDataFrame([], ledger_schema(self.layout))
         return added
 
-    def next_batch_id(self) -> int:
-        """One more than the greatest stored batch id; 0 for an empty ledger."""
-        top = self.read().agg(F.max(self.layout.batch_col)).first()[0]
-        return 0 if top is None else int(top) + 1
-
     def commit(self, rows: DataFrame, batch_id: int) -> str:
         """Write ``rows`` as batch ``batch_id``, replacing that batch if it exists."""
         path = f"{self.batches_dir}/{self.layout.batch_col}={int(batch_id)}"
@@ -78,12 +73,11 @@ class LedgerStore:
             .write.mode("overwrite").parquet(path)
         return path
 
-    def commit_partitioned(self, rows: DataFrame) -> None:
-        """Write rows of several batches at once; each batch present in ``rows``
-        replaces its own sub-folder and no other batch is touched."""
-        (rows.select(*self.layout.ledger_columns).write
-         .option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite")
+    def append_partitioned(self, rows: DataFrame) -> None:
+        """Add rows to the batches that they name; no stored row is touched. All rows of a
+        URL are written by one task, so an interrupted write never leaves a part of them."""
+        (rows.select(*self.layout.ledger_columns).repartition(self.layout.url_col).write
+         .mode("append")
          .partitionBy(self.layout.batch_col)
          .parquet(self.batches_dir))
 

@@ -112,3 +112,31 @@ def test_refresh_stream_retries_failed_fetches(spark, scratch):
     retried = second.where(F.col("PhotoUrl").contains("/k/")).collect()
     assert len(retried) == 1 and retried[0]["_batch_id"] == 60  # committed with the next landing
     assert second.where(F.col("PhotoUrl").contains("/q/")).count() == 1
+
+
+@pytest.mark.parametrize(("files", "per_trigger"), [(1, 1), (4, 1), (16, 3)])
+def test_refresh_stream_keeps_landings_split_over_files(spark, scratch, files, per_trigger):
+    both = feature_rows(spark, RUN1, DAY1).unionByName(feature_rows(spark, RUN2, DAY2))
+    want_store = LedgerStore(spark, f"{scratch}/daily", create=True)
+    refresh_ledger(feature_rows(spark, RUN1, DAY1), want_store, f"{scratch}/d1", host=host_rows(spark))
+    refresh_ledger(feature_rows(spark, RUN2, DAY2), want_store, f"{scratch}/d2", host=host_rows(spark))
+    # Every file holds rows of both landings.
+    both.repartition(files, F.rand(3)).write.parquet(f"{scratch}/landing")
+    store = LedgerStore(spark, f"{scratch}/streamed", create=True)
+    added = ledger_refresh_stream(spark, f"{scratch}/landing", store, host_rows(spark), f"{scratch}/work", f"{scratch}/ckpt",
+                                  files_per_trigger=per_trigger)
+    cols = [c for c in added.columns if c not in ("_pos", "_batch_id")]
+    assert same_rows(added.select(*cols), want_store.read().select(*cols))
+
+
+def test_failed_photo_that_lands_again_is_stored_once(spark, scratch):
+    day1 = feature_rows(spark, RUN1, DAY1)
+    store = LedgerStore(spark, f"{scratch}/streamed", create=True)
+    run = lambda letters: ledger_refresh_stream(spark, f"{scratch}/landing/*", store, host_rows(spark, letters=letters), f"{scratch}/work", f"{scratch}/ckpt")
+    land(day1, f"{scratch}/landing", "a")
+    run("abcdefghijmnopq")
+    land(day1, f"{scratch}/landing", "a_again")
+    run("abcdefghijmnopq")
+    for _ in range(2):  # without any new landing
+        added = run("abcdefghijkmnopq")
+        assert added.where(F.col("PhotoUrl").contains("/k/")).count() == 1
