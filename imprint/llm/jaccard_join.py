@@ -108,22 +108,38 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, node, keys): node identifies the set, so equal sets share it.
-    Empty sets get a null node and no keys."""
+def node_of(shingles: np.ndarray) -> np.uint64:
+    """A hash of the whole set, so equal sets share it."""
+    return words.mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64))[0]
+
+
+def sketch(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, node); empty sets get a null node."""
 
     def rows(batches):
         for batch in words.text_blocks(batches):
             sets = shingle_sets(batch.column("text"), width)
-            keys = [candidate_keys(s, percent) for s in sets]
-            nodes = np.array([words.mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))]))[0] if len(s) else 0 for s in sets], np.uint64)
             sizes = np.array([len(s) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(words.longs(nodes), mask=sizes == 0),
-                 words.long_lists(words.longs(np.concatenate(keys)), np.array([len(k) for k in keys]))],
-                ["doc_id", "n_shingles", "node", "keys"])
+            nodes = np.array([node_of(s) for s in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(words.longs(nodes), mask=sizes == 0)],
+                                             ["doc_id", "n_shingles", "node"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, node long")
+
+
+def keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, node) for all keys of all texts. There are many, so they go straight into the
+    shuffle; making the sets again costs less than storing the keys with the sketch."""
+
+    def rows(batches):
+        for batch in words.text_blocks(batches):
+            sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
+            keys = [candidate_keys(s, percent) for s in sets]
+            if keys:
+                nodes = np.repeat(np.array([node_of(s) for s in sets], np.uint64), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(words.longs(np.concatenate(keys))), pa.array(words.longs(nodes))], ["key", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, node long, keys array<long>")
+    return docs.select("text").mapInArrow(rows, "key long, node long")
 
 
 class SignatureTree:
@@ -266,9 +282,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(sketch(texts, width, percent), "sketch")
-    links = star_links(found.select(F.explode("keys").alias("key"), "node"), "key", "node")
-    links = stored(links, "links")
+    found = stored(sketch(texts, width), "sketch")
+    links = stored(star_links(keyed_nodes(texts, width, percent), "key", "node"), "links")
     cells = links.select("a", F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.collect_set("a").alias("cells"))
     classes = stored(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
     chosen = stored(cells.join(classes, "node").select("node", "cells", F.col("first").alias("doc_id")), "chosen")
