@@ -5,7 +5,8 @@
 The data folder holds habitat_features, habitat_results, photo_ledger and
 thumbnails as ``<name>.parquet``. With ``--format csv`` the result is written
 in the published quoted CSV dialect; ``--order-by`` range-sorts the rows, as
-the published export is sorted by ``mhm_MosquitoHabitatMapperId``.
+the published export is sorted by ``mhm_MosquitoHabitatMapperId``. ``daily_run``
+takes ``--keep FOLDER``, where the ledger's added batches last from run to run.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="show", choices=["parquet", "csv", "show"])
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--order-by", action="append", default=None, help="column to sort the output by")
+    parser.add_argument("--keep", help="daily_run only: folder that keeps the ledger's added batches")
     args = parser.parse_args(argv)
+    if args.keep and args.job != "daily_run":
+        parser.error("--keep is for daily_run")
 
     spark = build_session(args.master)
-    result = getattr(catalog, args.job)(spark, args.data)
+    options = {"keep": args.keep} if args.keep else {}
+    result = getattr(catalog, args.job)(spark, args.data, **options)
     if args.format == "show" or not args.out:
         result.show(50, truncate=False)
     elif args.format == "csv":

@@ -67,10 +67,16 @@ def false_duplicate_rows(ledger: DataFrame, host: DataFrame, layout: Layout = HA
     )
 
 
+def genuine_rows(ledger: DataFrame, host: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Ledger rows whose hash is a real picture: neither an error page's nor the empty body's."""
+    h = layout.hash_col
+    errors = error_hashes(host).select(F.col("_error_hash").alias(h))
+    rows = ledger.where(F.col(h) != EMPTY_SHA256)
+    return join_hash_counts(rows, errors, hash_copies(ledger, layout), "left_anti", layout).select(*ledger.columns)
+
+
 def genuine_duplication_summary(ledger: DataFrame, host: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """The duplication summary over ledger rows whose hash is a real picture: rows
-    hashed from an error page or an empty body (see :func:`false_duplicate_rows`)
-    are left out before duplicates are judged."""
-    false_rows = false_duplicate_rows(ledger, host, layout).select(layout.batch_col, layout.pos_col)
-    genuine = ledger.join(false_rows, [layout.batch_col, layout.pos_col], "left_anti")
-    return duplication_summary(genuine, layout)
+    """The duplication summary over :func:`genuine_rows`, so error pages and empty
+    bodies are left out before duplicates are judged."""
+    rows = ledger.select(layout.hash_col, layout.record_id, layout.user)
+    return duplication_summary(genuine_rows(rows, host, layout), layout)

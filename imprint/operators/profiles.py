@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import first_row_order, month_of
-from imprint.operators.duplicates import COPIES, hash_copies, join_hash_counts, with_copies
+from imprint.operators.duplicates import (
+    COPIES,
+    hash_copies,
+    hot_key_rows,
+    hot_keys,
+    join_by_key,
+    join_hash_counts,
+    with_copies,
+)
+from imprint.operators.integrity import genuine_rows
 from imprint.operators.summary import approx_distinct
 
 def _one() -> Column:
@@ -242,3 +251,24 @@ def approximate_monthly_users(ledger: DataFrame, lg_config_k: int = 12, layout:
         approx_distinct(F.col(layout.user), lg_config_k).cast("double").alias("users"),
         approx_distinct(F.col(layout.hash_col), lg_config_k).cast("double").alias("images"),
     )
+
+
+def user_reupload_rate(ledger: DataFrame, host: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Per user with duplicate photos: how many repeat the user's own pictures, and how many
+    show a picture that other users submitted too, each also as a share.
+
+    Error pages and empty bodies are ignored. Of k rows of one user with one picture, k - 1
+    are repeats. A photo can count as both or neither.
+    """
+    h, user = layout.hash_col, layout.user
+    own = genuine_rows(ledger.select(h, user), host, layout).groupBy(h, user).agg(F.count(_one()).alias("_own"))
+    per_hash = own.groupBy(h).agg(F.sum("_own").alias(COPIES), F.count(_one()).alias("_users"))
+    hot = hot_keys(per_hash, [h], "_users", hot_key_rows(ledger))
+    repeated = join_by_key(own, per_hash.where(_dup()), [h], hot)
+    counts = repeated.groupBy(user).agg(
+        F.sum("_own").alias("duplicate_photos"),
+        F.sum(F.col("_own") - 1).alias("own_repeats"),
+        F.sum(F.when(F.col("_users") > 1, F.col("_own")).otherwise(0)).alias("shared_photos"),
+    )
+    return counts.select("*", (F.col("own_repeats") / F.col("duplicate_photos")).alias("own_share"),
+                         (F.col("shared_photos") / F.col("duplicate_photos")).alias("shared_share"))

@@ -9,10 +9,12 @@ their state and outputs under a fresh folder of ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, profiles, summary
-from imprint.plans.jobs import refresh_ledger
+from imprint.plans.jobs import refresh_ledger, store_export
 from imprint.session import new_work_dir
 from imprint.sinks.ledger_store import LedgerStore
 from imprint.sources.tables import Tables, table_path
@@ -152,6 +154,11 @@ def genuine_duplication_summary(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.genuine_duplication_summary(t.ledger, t.host)
 
 
+def user_reupload_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return profiles.user_reupload_rate(t.ledger, t.host)
+
+
 # The landed feed.
 
 def feed_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +260,30 @@ def attach_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_export(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return export.deduplicated_export(t.ledger, t.results)
+    return store_export(export.deduplicated_export(t.ledger, t.results), new_work_dir(spark, "deduplicated_export"))
+
+
+def genuine_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export without failed fetches: rows hashed from an error page or an empty body
+    are written apart, to be fetched again, before duplicates are judged."""
+    t = Tables(spark, folder)
+    work = new_work_dir(spark, "genuine_export")
+    integrity.false_duplicate_rows(t.ledger, t.host).write.parquet(f"{work}/failed_fetches")
+    return store_export(export.deduplicated_export(integrity.genuine_rows(t.ledger, t.host), t.results), f"{work}/export")
+
+
+def daily_run(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """Add the current feed's new photos to the kept ledger, then publish its report and export.
+
+    Added batches last in ``keep``; each run writes its other outputs to a folder of its own
+    there. Without ``keep`` a fresh work folder is used. Nothing is exported if the update fails.
+    """
+    t = Tables(spark, folder)
+    root = keep.rstrip("/") if keep else new_work_dir(spark, "daily_run")
+    run = f"{root}/run-{uuid.uuid4().hex[:12]}"
+    store = LedgerStore(spark, f"{root}/batches", base=(table_path(folder, "photo_ledger"),))
+    refresh_ledger(t.features, store, run, host=t.host)
+    return store_export(export.deduplicated_export(store.read(), t.results), f"{run}/export")
 
 
 def export_with_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +293,7 @@ def export_with_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return export.export_keep_first(t.ledger, t.results)
+    return store_export(export.export_keep_first(t.ledger, t.results), new_work_dir(spark, "export_keep_first"))
 
 
 def export_all_observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,16 @@ def publish_export(ledger: DataFrame, results: DataFrame, path: str, single_file
                      columns=list(layout.export_output_columns))
 
 
+def store_export(export: DataFrame, out_dir: str, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Work an export out once, write it to the new folder ``out_dir`` as Parquet and as quoted
+    CSV ordered by record id, and return the stored rows."""
+    export.write.parquet(f"{out_dir}/rows")
+    rows = export.sparkSession.read.parquet(f"{out_dir}/rows")
+    write_quoted_csv(rows, f"{out_dir}/csv", order_by=[layout.export_prefix + layout.record_id],
+                     columns=list(layout.export_output_columns))
+    return rows
+
+
 def quarantine_features(features: DataFrame, clean_path: str, quarantine_path: str,
                         layout: Layout = HABITAT_MAPPER) -> None:
     """Write landed features that pass the feed rules unchanged, and the others

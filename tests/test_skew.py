@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from imprint.operators.clusters import join_labels, shared_image_clusters
 from imprint.operators.duplicates import duplicate_photo_rows, with_copies
 from imprint.operators.summary import duplication_summary
 from imprint.sources.tables import ledger_schema
@@ -69,3 +70,19 @@ def test_hot_hash_rows_reach_many_tasks(spark, skew_conf):
         .groupBy(F.spark_partition_id().alias("task")).count().collect()
     # Rows of the hot picture stay in the tasks that read them instead of meeting in one.
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 1000
+
+
+def test_one_large_cluster_reaches_many_tasks(spark, skew_conf):
+    clusters = shared_image_clusters(hot_ledger(spark)).collect()
+    # Two of three records show the hot picture or are linked to one that does; the smallest id names them.
+    sizes = {r.cluster: r["size"] for r in clusters}
+    members = {}
+    for r in clusters:
+        members.setdefault(r.cluster, []).append(r.MosquitoHabitatMapperId)
+    assert all(min(ids) == c and len(ids) == sizes[c] for c, ids in members.items())
+    assert max(sizes.values()) >= 1000
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("record"), F.when(F.col("id") % 3 > 0, "big").otherwise(
+        F.col("id").cast("string")).alias("label")).repartition(16)
+    joined = join_labels(rows, rows.groupBy("label").count())
+    per_task = joined.where("label = 'big'").groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.max("count").alias("size")).collect()
+    assert len(per_task) > 1 and sum(r.n for r in per_task) == 2000 and {r["size"] for r in per_task} == {2000}
