@@ -1,12 +1,14 @@
-"""The observation feed's REST API as a parallel Spark source.
+"""The REST API's observation and date feeds as parallel Spark sources.
 
 One request for the whole history is one huge document that a single
 machine must hold. This source cuts the date range into slices, one input
 partition each, and every executor task fetches and parses its own slice.
-The API's bounds may be inclusive on both ends, so a record is kept only by
-the slice that owns its measurement date (records without a date only by the
-first slice); overlapping slices would otherwise duplicate every boundary
-photo. Values keep their source text: a JSON number ``1.50`` stays ``1.50``.
+The API selects by a record's ``measuredDate``, both bounds included, and puts
+undated records in every answer. Slices share no day, so each dated record is in
+one answer; undated ones are kept from the first slice only. ``MeasuredAt`` has no
+say for dated records, since its date can differ from ``measuredDate``. A request
+that fails for good fails the job. Values keep their source text: a JSON number
+``1.50`` stays ``1.50``.
 
 Usage::
 
@@ -16,6 +18,7 @@ Usage::
                 .option("protocol", "mosquito_habitat_mapper")
                 .option("start", "2017-05-01").option("end", "2026-12-31")
                 .option("slice_days", "30").load())
+    dates = spark.read.format("habitat_feed_dates")...            # same options: the date feed
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from imprint.config import HABITAT_MAPPER, Layout
-from imprint.sources.tables import feature_property_names, feature_schema
+from imprint.sources.tables import feature_property_names, feature_schema, results_schema
 
 # A transport takes (url, query parameters) and returns the response body.
 FeedTransport = Callable[[str, dict], bytes]
@@ -77,11 +80,7 @@ def feature_tuples(body: bytes, part: DateSlice, landed_at: dt.datetime, layout:
     measured = layout.name_fragment + layout.measured_at
     for feature in doc.get("features") or []:
         props = feature.get("properties") or {}
-        day = (props.get(measured) or "")[:10]
-        if day:
-            if not (part.start <= day <= part.end):
-                continue
-        elif not part.first:
+        if not props.get(measured) and not part.first:
             continue
         geometry = feature.get("geometry")
         geom = None
@@ -91,13 +90,32 @@ def feature_tuples(body: bytes, part: DateSlice, landed_at: dt.datetime, layout:
         yield (landed_at, feature.get("type"), geom, tuple(_text(props.get(n)) for n in names))
 
 
+def is_date(text: str | None) -> bool:
+    try:
+        return dt.date.fromisoformat(text or "").isoformat() == text
+    except ValueError:
+        return False
+
+
+def result_tuples(body: bytes, part: DateSlice, layout: Layout) -> Iterator[tuple]:
+    """Parse one date feed body into the result rows of this slice."""
+    schema = results_schema(layout)
+    for row in json.loads(body, parse_float=str, parse_int=str).get("results") or []:
+        day = row.get("measuredDate")
+        if part.start <= day <= part.end if is_date(day) else part.first:
+            data = row.get("data") or {}
+            yield (*(_text(row.get(n)) for n in schema.names if n != "data"),
+                   tuple(_text(data.get(n)) for n in schema["data"].dataType.names))
+
+
 def register_feed_source(spark: SparkSession, transport: FeedTransport | None = None,
                          layout: Layout = HABITAT_MAPPER, name: str = "habitat_feed") -> str:
-    """Register the date-sliced feed source under ``name`` and return the name."""
+    """Register the date-sliced observation feed under ``name`` and the date feed under
+    ``name`` + "_dates"; return ``name``."""
 
     class FeedReader(DataSourceReader):
-        def __init__(self, options: dict):
-            self.options = options
+        def __init__(self, options: dict, geojson: bool):
+            self.options, self.geojson = options, geojson
 
         def partitions(self):
             o = self.options
@@ -107,9 +125,12 @@ def register_feed_source(spark: SparkSession, transport: FeedTransport | None =
             o = self.options
             params = {"protocols": o.get("protocol", "mosquito_habitat_mapper"),
                       "startdate": partition.start, "enddate": partition.end,
-                      "geojson": "TRUE", "sample": "FALSE"}
+                      "geojson": "TRUE" if self.geojson else "FALSE", "sample": "FALSE"}
             get = transport or urllib_feed_transport()
             body = get(o["url"], params)
+            if not self.geojson:
+                yield from result_tuples(body, partition, layout)
+                return
             landed = dt.datetime.fromisoformat(o["landed_at"]) if "landed_at" in o else \
                 dt.datetime.now(dt.timezone.utc)
             yield from feature_tuples(body, partition, landed, layout)
@@ -123,7 +144,19 @@ def register_feed_source(spark: SparkSession, transport: FeedTransport | None =
             return feature_schema(layout)
 
         def reader(self, schema):
-            return FeedReader(self.options)
+            return FeedReader(self.options, True)
+
+    class DateSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return f"{name}_dates"
+
+        def schema(self):
+            return results_schema(layout)
+
+        def reader(self, schema):
+            return FeedReader(self.options, False)
 
     spark.dataSource.register(FeedSource)
+    spark.dataSource.register(DateSource)
     return name

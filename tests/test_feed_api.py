@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 import golden
@@ -26,11 +27,12 @@ def test_sliced_source_returns_every_feature_once(spark):
     expected = feature_rows(spark, RUN1, LANDED)
     features = [{"type": r.type, "geometry": r.geometry.asDict(), "properties": r.properties.asDict()}
                 for r in expected.collect()]
-    # Made-up API: every request answers with the whole collection, as if the bounds were ignored,
-    # so each slice must keep only the records it owns.
-    body = json.dumps({"type": "FeatureCollection", "features": features}).encode()
+    # Made-up API: it selects by a date of its own, apart from MeasuredAt, both bounds included.
+    own = {f["properties"]["mosquitohabitatmapperMosquitoHabitatMapperId"]: f"2024-01-{i % 31 + 1:02d}" for i, f in enumerate(features)}
+
     def transport(url, params):
-        return body
+        found = [f for f in features if params["startdate"] <= own[f["properties"]["mosquitohabitatmapperMosquitoHabitatMapperId"]] <= params["enddate"]]
+        return json.dumps({"type": "FeatureCollection", "features": found}).encode()
 
     name = register_feed_source(spark, transport, name="habitat_feed_test")
     got = (spark.read.format(name).option("url", "https://api.invalid/search")
@@ -40,6 +42,31 @@ def test_sliced_source_returns_every_feature_once(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("days", [1, 4, 400])
+def test_date_feed_is_whole_however_it_is_split(spark, days):
+    # Made-up rows: dates at slice edges, a repeated row, one outside the range, undated ones.
+    dates = ["2024-01-04", "2024-01-05", "2024-01-05", "2024-01-31", "2023-12-31", None, "2024-02-30"]
+    rows = [{"measuredDate": d, "createDate": "c", "data": {"mosquitohabitatmapperMeasuredAt": "2024-01-09T00:00:00"}} for d in dates]
+
+    def transport(url, params):
+        assert params["geojson"] == "FALSE"
+        real = lambda d: d and d != "2024-02-30"
+        return json.dumps({"results": [r for r in rows if not real(r["measuredDate"])
+                                       or params["startdate"] <= r["measuredDate"] <= params["enddate"]]}).encode()
+
+    name = register_feed_source(spark, transport, name=f"habitat_feed_split{days}") + "_dates"
+    got = (spark.read.format(name).option("url", "u").option("start", "2024-01-01").option("end", "2024-01-31")
+           .option("slice_days", str(days)).load().collect())
+    assert sorted(str(r.measuredDate) for r in got) == sorted(str(d) for d in dates if d != "2023-12-31")
+
+
+def test_undated_features_come_once(spark):
+    body = json.dumps({"features": [{"type": "Feature", "geometry": None, "properties": {}}]}).encode()
+    name = register_feed_source(spark, lambda url, params: body, name="habitat_feed_undated")
+    assert spark.read.format(name).option("url", "u").option("start", "2024-01-01").option("end", "2024-01-09") \
+        .option("slice_days", "2").load().count() == 1
+
+
 def test_numbers_keep_source_text(spark):
     props = {"mosquitohabitatmapperMeasuredAt": "2024-01-02T00:00:00"}
     body = ('{"features": [{"type": "Feature", "geometry": null, "properties": '
