@@ -38,6 +38,7 @@ SHORT = 64  # sets below this size find candidates by runs of hashes
 BLOCK_SHINGLES = 2_000_000  # per block of a large group: 16 MB of hashes
 LEAF = 8
 BITMAP_WORDS = 16
+MOST_SENT = 1_000_000  # texts whose keys a task remembers having sent
 
 
 @lru_cache(maxsize=100_000)
@@ -129,14 +130,20 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
 
 def keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(key, node) for all keys of all texts. There are many, so they go straight into the
-    shuffle; making the sets again costs less than storing the keys with the sketch."""
+    shuffle; making the sets again costs less than storing the keys with the sketch. A task
+    sends the keys of equal texts once, so a large group of copies stays small in the shuffle."""
 
     def rows(batches):
+        sent: set[int] = set()
         for batch in words.text_blocks(batches):
-            sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
-            keys = [candidate_keys(s, percent) for s in sets]
+            if len(sent) > MOST_SENT:
+                sent.clear()
+            sets = {int(node_of(s)): s for s in shingle_sets(batch.column("text"), width) if len(s)}
+            sets = {node: s for node, s in sets.items() if node not in sent}
+            sent.update(sets)
+            keys = [candidate_keys(s, percent) for s in sets.values()]
             if keys:
-                nodes = np.repeat(np.array([node_of(s) for s in sets], np.uint64), [len(k) for k in keys])
+                nodes = np.repeat(np.array(list(sets), np.uint64), [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays([pa.array(words.longs(np.concatenate(keys))), pa.array(words.longs(nodes))], ["key", "node"])
 
     return docs.select("text").mapInArrow(rows, "key long, node long")
