@@ -172,23 +172,33 @@ def export_of_records(ledger: DataFrame, results: DataFrame, records: DataFrame,
     return export_from_rows(rows, results, layout)
 
 
+def before_latest_batch(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """The ledger as it was before its latest batch."""
+    latest = ledger.agg(F.max(layout.batch_col)).first()[0]
+    return ledger.where(F.col(layout.batch_col) < F.lit(latest))
+
+
 def export_changes(ledger: DataFrame, results: DataFrame, layout: Layout = HABITAT_MAPPER,
                    latest_batch: int | None = None) -> DataFrame:
     """Per record id whose export rows differ before and after the latest batch:
     'added', 'removed' or 'changed', with row counts on both sides.
 
-    Only records the batch touches are rebuilt, on both sides. Rows are
-    compared as multisets of all export columns: both exports are tagged,
+    Hashes are counted once, with and without the batch. Only records that the
+    batch touches are rebuilt, on both sides. Rows are compared as multisets of all export columns: both exports are tagged,
     grouped by (id, row), and counted per side.
     """
     b = layout.batch_col
     if latest_batch is None:
         latest_batch = ledger.agg(F.max(b)).first()[0]
     key = layout.export_prefix + layout.record_id
-    prefix = ledger.where(F.col(b) < F.lit(latest_batch))
-    touched = touched_records(ledger, ledger.where(F.col(b) == F.lit(latest_batch)), layout)
-    before = export_of_records(prefix, results, touched, layout)
-    after = export_of_records(ledger, results, touched, layout)
+    h, rec = layout.hash_col, layout.record_id
+    earlier = F.col(b) < F.lit(latest_batch)
+    counts = ledger.groupBy(h).agg(F.count(F.lit(1)).alias(COPIES), F.count_if(earlier).alias("_copies_before"))
+    repeated = counts.where(F.col(COPIES) > F.col("_copies_before")).select(h)
+    touched = join_hash_counts(ledger.select(h, rec), repeated, counts, "left_semi", layout).select(rec).distinct()
+    rows = join_hash_counts(ledger.join(touched, rec, "left_semi"), counts, counts, "inner", layout)
+    before = export_from_rows(rows.where(earlier & (F.col("_copies_before") == 1)), results, layout)
+    after = export_from_rows(rows.where(F.col(COPIES) == 1), results, layout)
     tagged = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
     per_row = tagged.groupBy(*layout.export_output_columns).agg(
         F.count_if(F.col("_side") == 0).alias("_before"), F.count_if(F.col("_side") == 1).alias("_after")

@@ -23,11 +23,14 @@ def require_ledger_columns(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -
 
 def ledger_validation(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """One row per ledger row and broken rule: bad_hash, bad_type, thumb_mismatch,
-    not_app, repeated_url, null_value."""
+    not_app, repeated_url, null_value.
+
+    All rules but the repeated URL are judged where a row lies; only order columns and URLs
+    are shuffled."""
     require_ledger_columns(ledger, layout)
     url = layout.url_col
     url_counts = ledger.groupBy(url).agg(F.count(F.lit(1)).alias("_url_rows")).where(F.col("_url_rows") > 1)
-    rows = ledger.join(url_counts, url, "left")
+    repeated = ledger.select(layout.batch_col, layout.pos_col, url).join(url_counts, url, "left_semi")
     h, t = F.col(layout.hash_col), F.col(layout.type_col)
     any_null = F.lit(False)
     for c in layout.ledger_text_columns:
@@ -37,11 +40,11 @@ def ledger_validation(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
         ("bad_type", ~t.isin(*layout.type_names) | t.isNull()),
         ("thumb_mismatch", ~F.col(layout.thumb_col).eqNullSafe(thumbnail_url(F.col(url), layout))),
         ("not_app", ~F.col(layout.source).eqNullSafe(F.lit(layout.app_source))),
-        ("repeated_url", F.col("_url_rows").isNotNull()),
         ("null_value", any_null),
     ]
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-    return rows.select(layout.batch_col, layout.pos_col, F.explode(broken).alias("rule"), url)
+    return ledger.select(layout.batch_col, layout.pos_col, F.explode(broken).alias("rule"), url).unionByName(
+        repeated.withColumn("rule", F.lit("repeated_url")))
 
 
 def error_hashes(host: DataFrame) -> DataFrame:

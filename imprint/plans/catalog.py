@@ -14,7 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, profiles, summary
-from imprint.plans.jobs import refresh_ledger, store_export
+from imprint.plans.jobs import (
+    fetch_thumbnails,
+    merge_export,
+    quarantine_features,
+    refresh_ledger,
+    store_export,
+    upsert_current_observations,
+)
 from imprint.session import new_work_dir
 from imprint.sinks.ledger_store import LedgerStore
 from imprint.sources.tables import Tables, table_path
@@ -166,11 +173,14 @@ def feed_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.current_observations(Tables(spark, folder).features)
+    """The current observation table, kept in a fresh work folder and updated by all landings."""
+    return upsert_current_observations(Tables(spark, folder).features, new_work_dir(spark, "current_observations"), 0)
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.feed_validation(Tables(spark, folder).features)
+    """Broken feed rules. Rows that break any are written apart; the others pass on unchanged."""
+    work = new_work_dir(spark, "feed_validation")
+    return feed.feed_validation(quarantine_features(Tables(spark, folder).features, f"{work}/clean", f"{work}/quarantined"))
 
 
 def photo_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +220,8 @@ def thumbnail_hashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def thumbnail_fetch_hash(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return ledger.thumbnail_fetch_hash(t.features, t.ledger, t.host)
+    results = fetch_thumbnails(t.features, t.ledger, t.host, new_work_dir(spark, "thumbnail_fetch_hash"))
+    return results.select(t.layout.thumb_col, "status", "sha256", "ok", "uses")
 
 
 def fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,8 +313,12 @@ def export_all_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the latest ledger batch changes in the export. The export as it stood before is
+    written first, as the published copy, and then merged with the changes."""
     t = Tables(spark, folder)
-    return export.export_changes(t.ledger, t.results)
+    work = new_work_dir(spark, "export_changes")
+    published = store_export(export.deduplicated_export(export.before_latest_batch(t.ledger), t.results), f"{work}/published")
+    return merge_export(published, t.ledger, t.results, f"{work}/merged")
 
 
 def export_loss_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ never deletes anything.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from imprint.config import HABITAT_MAPPER, Layout
 from imprint.operators import ledger as ledger_ops
-from imprint.operators.export import deduplicated_export
+from imprint.operators.export import apply_export_changes, deduplicated_export, export_changes, export_of_records
 from imprint.operators.feed import current_table, landing_versions, merge_versions, split_valid
 from imprint.operators.summary import duplication_summary, report_text
 from imprint.sinks.files import write_quoted_csv, write_report
@@ -31,7 +32,7 @@ class RefreshOutcome:
 
 
 def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host: DataFrame | None = None,
-                   transport: Transport | None = None, parallelism: int | None = None, delay_s: float = 0.0,
+                   transport: Transport | None = None, parallelism: int | None = None, pause_s: float = 0.0,
                    as_of: str | None = None, layout: Layout = HABITAT_MAPPER) -> RefreshOutcome:
     """The daily run.
 
@@ -47,15 +48,18 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
     ledger = store.read()
     top = ledger.agg(F.max(layout.batch_col)).first()[0]
     batch_id = 0 if top is None else int(top) + 1
-    rows = ledger_ops.new_photo_rows(features, ledger, layout)
+    # Worked out once: the fetch and the batch both start from the stored rows.
+    rows_path = f"{out}/new_rows/{layout.batch_col}={batch_id}"
+    ledger_ops.new_photo_rows(features, ledger, layout).write.mode("overwrite").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     needed = ledger_ops.needed_thumbnails(rows, layout)
     if host is not None:
         fetched = ledger_ops.hashed_host(host)
     else:
-        # Fetch once and keep the result: a retried task or a second action
-        # must not fetch again.
+        # Stored, so that a second action doesn't fetch again. Answers are saved under a new name
+        # each run: what failed in an earlier one is to be asked for again.
         fetched_path = f"{out}/fetched/{layout.batch_col}={batch_id}"
-        fetch_and_hash(needed, layout.thumb_col, transport, parallelism, delay_s) \
+        fetch_and_hash(needed, layout.thumb_col, f"{out}/answers/{uuid.uuid4().hex}", transport, parallelism, pause_s) \
             .write.mode("overwrite").parquet(fetched_path)
         fetched = spark.read.parquet(fetched_path)
     # One row per needed URL; stored so the failures and the batch use the same answers.
@@ -67,7 +71,7 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
 
     batch = ledger_ops.number_batch(ledger_ops.hash_rows(rows, results, layout), batch_id, layout)
     batch_path = None
-    if batch.limit(1).count() > 0:
+    if not results.where("ok").isEmpty():
         batch_path = store.commit(batch, batch_id)
 
     updated = store.read()
@@ -98,13 +102,40 @@ def store_export(export: DataFrame, out_dir: str, layout: Layout = HABITAT_MAPPE
     return rows
 
 
+def fetch_thumbnails(features: DataFrame, ledger: DataFrame, host: DataFrame, out_dir: str,
+                     layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Look up every thumbnail the ledger lacks, once per URL. Writes all results to the new
+    folder ``out_dir`` and the failures apart, for a later retry; returns the results."""
+    ledger_ops.thumbnail_fetch_results(features, ledger, host, layout).write.parquet(f"{out_dir}/results")
+    results = features.sparkSession.read.parquet(f"{out_dir}/results")
+    ledger_ops.failures_of(results, layout).write.parquet(f"{out_dir}/failures")
+    return results
+
+
+def merge_export(published: DataFrame, ledger: DataFrame, results: DataFrame, out_dir: str,
+                 layout: Layout = HABITAT_MAPPER) -> DataFrame:
+    """Bring the published export up to the ledger's latest batch.
+
+    Writes the changed ids and the merged export to the new folder ``out_dir``: new rows
+    replace those of changed ids, removed ids go, all other rows are taken over. Only changed
+    records are built again. Returns the changes.
+    """
+    export_changes(ledger, results, layout).write.parquet(f"{out_dir}/changes")
+    changes = ledger.sparkSession.read.parquet(f"{out_dir}/changes")
+    ids = changes.select(F.col(layout.export_prefix + layout.record_id).alias(layout.record_id))
+    fresh = export_of_records(ledger, results, ids, layout)
+    apply_export_changes(published, fresh, changes, layout).write.parquet(f"{out_dir}/export")
+    return changes
+
+
 def quarantine_features(features: DataFrame, clean_path: str, quarantine_path: str,
-                        layout: Layout = HABITAT_MAPPER) -> None:
+                        layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Write landed features that pass the feed rules unchanged, and the others
-    apart with the rules they break."""
+    apart with the rules they break. Returns the rows written apart."""
     clean, quarantined = split_valid(features, layout)
     clean.write.mode("overwrite").parquet(clean_path)
     quarantined.write.mode("overwrite").parquet(quarantine_path)
+    return features.sparkSession.read.parquet(quarantine_path)
 
 
 def upsert_current_observations(features: DataFrame, table_dir: str, version: int,

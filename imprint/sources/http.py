@@ -1,29 +1,32 @@
 """Fetch thumbnails from an HTTP host on the executors and hash them there.
 
-Each distinct URL is fetched once per call. Bytes are hashed inside the task
-and dropped, so only (url, status, bytes, sha256) leaves it. The transport is
-injectable: tests pass a function reading local files. A failed request is
-retried a bounded number of times and then reported with a NULL status, never
-with a hash.
-
-Results should be written out (see :func:`imprint.plans.jobs.refresh_ledger`)
-before they are joined anywhere, because Spark may run a Python stage again
-on task retry or on a second action.
+Bytes are hashed inside the task and dropped, so only (url, status, bytes, sha256)
+leaves it. The transport is injectable: tests pass a function reading local data. A
+failed request is retried a bounded number of times and then reported with a NULL
+status, never with a hash.
+
+Spark may run a task again, after a lost executor for instance. So that the host is not
+asked again for what it has answered, every answer is saved in shared storage as soon as
+it arrives, one small file per URL, and a repeated task starts from those.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Transport = Callable[[str], tuple[int, bytes]]
+Answer = tuple[int, int, str]  # status, bytes, SHA-256
 
 FETCH_SCHEMA = "url string, status int, bytes long, sha256 string"
 
@@ -39,36 +42,73 @@ def urllib_transport(timeout_s: float = 30.0) -> Transport:
     return get
 
 
-def fetch_and_hash(urls: DataFrame, url_col: str, transport: Transport | None = None,
-                   parallelism: int | None = None, delay_s: float = 0.0, retries: int = 2,
+class SavedAnswers:
+    """The host's answers during one run, kept in a shared folder."""
+
+    def __init__(self, folder: str):
+        self.files, self.root = fs.FileSystem.from_uri(folder)
+        self.files.create_dir(self.root, recursive=True)
+
+    def _path(self, url: str) -> str:
+        return f"{self.root}/{hashlib.sha256(url.encode()).hexdigest()}.json"
+
+    def get(self, url: str) -> Answer | None:
+        path = self._path(url)
+        if self.files.get_file_info(path).type == fs.FileType.NotFound:
+            return None
+        with self.files.open_input_stream(path) as f:
+            return tuple(json.loads(f.read()))
+
+    def put(self, url: str, answer: Answer) -> None:
+        """Written under another name first, so a half-written answer is never read."""
+        path = self._path(url)
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        with self.files.open_output_stream(unfinished) as f:
+            f.write(json.dumps(answer).encode())
+        self.files.move(unfinished, path)
+
+
+def fetch_and_hash(urls: DataFrame, url_col: str, answers_dir: str, transport: Transport | None = None,
+                   parallelism: int | None = None, pause_s: float = 0.0, retries: int = 2,
                    timeout_s: float = 30.0) -> DataFrame:
     """(url, status, bytes, sha256) for each distinct URL of ``urls``.
 
-    ``parallelism`` bounds concurrent requests and ``delay_s`` pauses after
-    each request, so the host sees at most about ``parallelism / delay_s``
-    requests per second. Speculative execution should stay off for this stage.
+    ``answers_dir`` is a folder for this run alone, in storage that all executors share. A
+    URL that was answered, with whatever status, is not requested again during the run.
+
+    With ``pause_s`` requests start at least that many seconds apart, repeated attempts
+    included. One task then makes all of them: the pause limits the run, not the task.
+    Without a pause ``parallelism`` bounds the concurrent requests. Speculative execution
+    should stay off for this stage.
     """
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        get = transport or urllib_transport(timeout_s)
+        get, saved = transport or urllib_transport(timeout_s), SavedAnswers(answers_dir)
+        # An earlier attempt of this task may have made a request just now.
+        earliest = time.monotonic() + pause_s
+
+        def ask(url: str) -> Answer | None:
+            nonlocal earliest
+            for attempt in range(retries + 1):
+                time.sleep(max(0.0, earliest - time.monotonic()))
+                earliest = time.monotonic() + pause_s
+                try:
+                    status, body = get(url)
+                except Exception:
+                    if attempt < retries:
+                        time.sleep(min(2 ** attempt, 30))
+                    continue
+                answer = status, len(body), hashlib.sha256(body).hexdigest()
+                saved.put(url, answer)
+                return answer
+            return None
+
         for pdf in batches:
-            out = []
-            for url in pdf["url"]:
-                status, body = None, None
-                for attempt in range(retries + 1):
-                    try:
-                        status, body = get(url)
-                        break
-                    except Exception:
-                        status, body = None, None
-                        if attempt < retries:
-                            time.sleep(min(2 ** attempt, 30))
-                digest = hashlib.sha256(body).hexdigest() if body is not None else None
-                out.append((url, status, None if body is None else len(body), digest))
-                if delay_s:
-                    time.sleep(delay_s)
-            yield pd.DataFrame(out, columns=["url", "status", "bytes", "sha256"])
-
-    distinct = urls.select(F.col(url_col).alias("url")).distinct()
-    if parallelism:
+            rows = [(url, *(saved.get(url) or ask(url) or (None, None, None))) for url in pdf["url"]]
+            yield pd.DataFrame(rows, columns=["url", "status", "bytes", "sha256"]).astype({"status": "Int32", "bytes": "Int64"})
+
+    distinct = urls.select(F.col(url_col).alias("url")).where(F.col(url_col).isNotNull()).distinct()
+    if pause_s:
+        distinct = distinct.repartition(1)
+    elif parallelism:
         distinct = distinct.repartition(parallelism)
     return distinct.mapInPandas(fetch_partition, FETCH_SCHEMA)

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import hashlib
+import os
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -32,9 +34,9 @@ def transport(url: str):
     return BODIES[url]
 
 
-def test_fetch_hashes_every_distinct_url_once(spark):
+def test_fetch_hashes_every_distinct_url_once(spark, scratch):
     urls = spark.createDataFrame([(thumb("a"),), (thumb("a"),), (thumb("h"),), (thumb("zz"),)], "u string")
-    got = {r.url: r for r in fetch_and_hash(urls, "u", transport, retries=1).collect()}
+    got = {r.url: r for r in fetch_and_hash(urls, "u", f"{scratch}/answers", transport, retries=1).collect()}
     assert set(got) == {thumb("a"), thumb("h"), thumb("zz")}
     assert got[thumb("a")].sha256 == hashlib.sha256(b"a").hexdigest() and got[thumb("a")].status == 200
     assert got[thumb("h")].status == 404
@@ -54,7 +56,7 @@ def test_refresh_over_http_keeps_failures_apart(spark, scratch):
 
 
 @pytest.mark.parametrize("retries", [0, 2])
-def test_flaky_transport_is_retried(spark, retries):
+def test_flaky_transport_is_retried(spark, scratch, retries):
     calls = {"n": 0}
 
     def flaky(url):
@@ -64,5 +66,40 @@ def test_flaky_transport_is_retried(spark, retries):
         return 200, b"x"
 
     urls = spark.createDataFrame([(thumb("x"),)], "u string").coalesce(1)
-    row = fetch_and_hash(urls, "u", flaky, retries=retries).first()
+    row = fetch_and_hash(urls, "u", f"{scratch}/answers", flaky, retries=retries).first()
     assert (row.status == 200) is (retries > 0)
+
+
+def recording(folder, crash_after=None):
+    """A made-up host that logs the time of every request; it may end its worker process once."""
+    def get(url):
+        with open(f"{folder}/requests", "a", encoding="utf-8") as log:
+            log.write(f"{time.monotonic()} {url}\n")
+        if crash_after and len(open(f"{folder}/requests", encoding="utf-8").readlines()) == crash_after:
+            os._exit(1)
+        return (404 if url.endswith("3") else 200), url.encode()
+    return get
+
+
+def requests_in(folder):
+    lines = [line.split() for line in open(f"{folder}/requests", encoding="utf-8")]
+    return [float(t) for t, _ in lines], [url for _, url in lines]
+
+
+def test_repeated_run_asks_for_no_answered_url_again(spark, scratch):
+    urls = spark.createDataFrame([(f"u{i}",) for i in range(8)], "u string")
+    fetched = fetch_and_hash(urls, "u", f"{scratch}/answers", recording(scratch, crash_after=5), parallelism=1)
+    # The worker ends at the fifth request, so the action fails; the four answers before it are kept.
+    with pytest.raises(Exception, match="crash|exited"):
+        fetched.collect()
+    got = {r.url: r for r in fetch_and_hash(urls, "u", f"{scratch}/answers", recording(scratch), parallelism=1).collect()}
+    _, asked = requests_in(scratch)
+    assert len(got) == 8 and got["u3"].status == 404 and got["u2"].sha256 == hashlib.sha256(b"u2").hexdigest()
+    assert len(asked) == 9 and set(asked) == set(got)  # only the unanswered fifth was asked twice
+
+
+def test_requests_keep_the_pause(spark, scratch):
+    urls = spark.createDataFrame([(f"u{i}",) for i in range(5)], "u string").repartition(4)
+    assert fetch_and_hash(urls, "u", f"{scratch}/answers", recording(scratch), parallelism=4, pause_s=0.2).count() == 5
+    times, _ = requests_in(scratch)
+    assert len(times) == 5 and all(b - a >= 0.2 for a, b in zip(times, times[1:]))
