@@ -25,6 +25,7 @@ from imprint.plans.jobs import (
 from imprint.session import new_work_dir
 from imprint.sinks.ledger_store import LedgerStore
 from imprint.sources.tables import Tables, table_path
+from imprint.streaming.alerts import repeat_alerts_stream as _alerts_stream
 from imprint.streaming.current import current_observations_stream as _current_stream
 from imprint.streaming.export import deduplicated_export_stream as _export_stream
 from imprint.streaming.ledger import ledger_refresh_stream as _refresh_stream
@@ -353,6 +354,12 @@ def duplication_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _summary_stream(spark, _glob(folder, "photo_ledger"), work, f"{work}/checkpoint")
 
 
+def repeat_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """New photos whose image the ledger already holds, with its first submission."""
+    work = new_work_dir(spark, "repeat_alerts_stream")
+    return _alerts_stream(spark, _glob(folder, "photo_ledger"), Tables(spark, folder).host, work, f"{work}/checkpoint")
+
+
 def deduplicated_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     work = new_work_dir(spark, "deduplicated_export_stream")

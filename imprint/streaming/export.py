@@ -26,7 +26,7 @@ PRESENT = "_present"
 
 def deduplicated_export_stream(spark: SparkSession, source: str, results: DataFrame, work_dir: str,
                                checkpoint: str, layout: Layout = HABITAT_MAPPER,
-                               files_per_trigger: int = 1, compact_every: int = 50) -> DataFrame:
+                               files_per_trigger: int = 100, compact_every: int = 50) -> DataFrame:
     """Run the export stream over ledger files at ``source`` until drained and
     return the maintained export."""
     work = work_dir.rstrip("/")

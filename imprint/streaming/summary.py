@@ -19,7 +19,7 @@ from imprint.streaming.common import epoch_path, run_to_end
 
 
 def duplication_summary_stream(spark: SparkSession, source: str, work_dir: str, checkpoint: str,
-                               layout: Layout = HABITAT_MAPPER, files_per_trigger: int = 1,
+                               layout: Layout = HABITAT_MAPPER, files_per_trigger: int = 100,
                                as_of: str | None = None) -> DataFrame:
     """Run the summary stream over ledger files at ``source`` until drained and
     return the final one-row summary."""

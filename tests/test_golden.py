@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import RUN1, RUN2, feature_rows, host_rows, results_rows, url
-from imprint.operators import duplicates, export, feed, profiles
+from imprint.operators import clusters, duplicates, export, feed, profiles
 from imprint.operators.summary import duplication_summary
 from imprint.plans.jobs import refresh_ledger
 from imprint.sinks.ledger_store import LedgerMissing, LedgerStore
@@ -103,6 +103,48 @@ def test_run2_export(spark, runs):
     assert got[3][2] == f"{url('k')}; {url('q')}"
 
 
+def test_run2_clusters(runs):
+    rows = clusters.shared_image_clusters(runs["ledger2"]).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.cluster, set()).add(r.MosquitoHabitatMapperId)
+    # i shows h's picture and r shows g's.
+    assert sorted(map(sorted, groups.values())) == [["12", "2"], ["3", "4"]]
+
+
+def test_run2_loss_audit(spark, runs):
+    rows = export.export_loss_audit(runs["ledger2"], results_rows(spark)).collect()
+    assert {r.MosquitoHabitatMapperId: (r.reason, r.photos, r.duplicate_photos) for r in rows} == {
+        "2": ("only_duplicates", 3, 3), "3": ("only_duplicates", 1, 1), "8": ("no_coordinates", 1, 0),
+        "9": ("no_date_row", 1, 0), "11": ("only_duplicates", 2, 2), "12": ("only_duplicates", 1, 1),
+    }
+
+
+def test_run2_provenance(runs):
+    rows = profiles.image_provenance(runs["ledger2"]).collect()
+    assert sorted((r.first_observation, r.first_user, r.first_measured_at, r.first_type, r.rows, r.later_observations) for r in rows) == [
+        ("11", "u1", "2024-01-11T10:00:00", "WaterSourcePhoto", 2, 0),
+        ("2", "u1", "2024-01-02T10:00:00", "WaterSourcePhoto", 2, 0),
+        ("2", "u1", "2024-01-02T10:00:00", "WaterSourcePhoto", 2, 1),
+        ("3", "u2", "2024-01-03T10:00:00", "LarvaFullBodyPhoto", 2, 1),
+    ]
+
+
+def test_run2_keep_first_export(spark, runs):
+    rows = export.export_keep_first(runs["ledger2"], results_rows(spark)).collect()
+    water = {r.mhm_MosquitoHabitatMapperId: r.mhm_WaterSourcePhotoUrls for r in rows}
+    assert set(water) == {"1", "10", "11", "2", "3", "4", "5"}
+    assert water["2"] == f"{url('e')}; {url('g')}" and water["11"] == url("p") and water["4"] == ""
+
+
+def test_run2_export_flags(spark, runs):
+    rows = export.export_with_flags(runs["ledger2"], results_rows(spark)).collect()
+    flags = {r.mhm_MosquitoHabitatMapperId: tuple(r[f] for f in export.EXPORT_FLAGS) for r in rows}
+    none = (False,) * 5
+    # Record 4 lost i, which record 3 shows under another photo type.
+    assert flags == {"1": none, "10": none, "5": none, "4": (True, False, True, False, True)}
+
+
 def test_repeating_run2_changes_nothing(spark, runs):
     store = runs["store"]
     before = store.read().count()

@@ -6,9 +6,16 @@ import glob
 from pyspark.sql import functions as F
 
 from golden import RUN1, RUN2, feature_rows, host_rows, results_rows
-from imprint.operators.export import apply_export_changes, deduplicated_export, export_changes
+from imprint.operators.export import apply_export_changes, before_latest_batch, deduplicated_export, export_changes
 from imprint.operators.feed import current_observations, feed_validation
-from imprint.plans.jobs import publish_export, quarantine_features, refresh_ledger, upsert_current_observations
+from imprint.plans.jobs import (
+    fetch_thumbnails,
+    merge_export,
+    publish_export,
+    quarantine_features,
+    refresh_ledger,
+    upsert_current_observations,
+)
 from imprint.sinks.files import CSV_READ_OPTIONS
 from imprint.sinks.ledger_store import LedgerStore
 
@@ -50,6 +57,22 @@ def test_export_changes_merge_into_published_copy(spark, scratch):
     assert same_rows(apply_export_changes(before, after, changes), after)
 
 
+def test_merged_export_is_written(spark, scratch):
+    ledger, results = two_runs(spark, scratch), results_rows(spark)
+    published = deduplicated_export(before_latest_batch(ledger), results)
+    changes = merge_export(published, ledger, results, f"{scratch}/merged")
+    assert {r.change for r in changes.collect()} == {"removed", "changed"}
+    assert same_rows(spark.read.parquet(f"{scratch}/merged/export"), deduplicated_export(ledger, results))
+
+
+def test_failed_thumbnails_are_written_apart(spark, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger", create=True)
+    results = fetch_thumbnails(feature_rows(spark, RUN1, DAY1), store.read(), host_rows(spark, "abcde"), f"{scratch}/fetch")
+    failed = {r.ThumbnailUrl: r.reason for r in spark.read.parquet(f"{scratch}/fetch/failures").collect()}
+    assert results.where("ok").count() == 5 and set(failed.values()) == {"missing"}
+    assert set(failed) == {r.ThumbnailUrl for r in results.where("not ok").collect()}
+
+
 def test_quarantine_splits_features(spark, scratch):
     feats = feature_rows(spark, RUN1, DAY1)
     quarantine_features(feats, f"{scratch}/clean", f"{scratch}/bad")

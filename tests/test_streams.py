@@ -12,6 +12,7 @@ from imprint.operators.feed import current_observations
 from imprint.operators.summary import duplication_summary
 from imprint.plans.jobs import refresh_ledger
 from imprint.sinks.ledger_store import LedgerStore
+from imprint.streaming.alerts import repeat_alerts_stream
 from imprint.streaming.current import current_observations_stream
 from imprint.streaming.export import deduplicated_export_stream
 from imprint.streaming.ledger import ledger_refresh_stream
@@ -72,6 +73,24 @@ def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, co
     assert after.where("mhm_MosquitoHabitatMapperId = '2'").count() == 0  # withdrawn: a new copy arrived
 
 
+def test_alerts_continue_after_restart(spark, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger", create=True)
+    host, landing = host_rows(spark), f"{scratch}/landing"
+    day1 = feature_rows(spark, RUN1, DAY1)
+    refresh_ledger(day1, store, f"{scratch}/r1", host=host)
+    refresh_ledger(day1.unionByName(feature_rows(spark, RUN2, DAY2)), store, f"{scratch}/r2", host=host)
+    run = lambda: repeat_alerts_stream(spark, f"{landing}/*", host, f"{scratch}/work", f"{scratch}/ckpt")
+    land(store.read().where("_batch_id = 0"), landing, "b0")
+    assert sorted(r.MosquitoHabitatMapperId for r in run().collect()) == ["11", "2", "4"]
+    land(store.read().where("_batch_id = 1"), landing, "b1")
+    run()
+    alerts = run()  # nothing new has landed
+    late = alerts.where("_batch_id = 1").collect()
+    assert alerts.count() == 4 and len(late) == 1
+    assert (late[0].MosquitoHabitatMapperId, late[0].first_batch, late[0].first_observation, late[0].first_user,
+            late[0].same_user) == ("12", 0, "2", "u1", False)
+
+
 def test_refresh_stream_equals_daily_runs(spark, scratch):
     host = host_rows(spark)
     day1, day2 = feature_rows(spark, RUN1, DAY1), feature_rows(spark, RUN2, DAY2)
