@@ -314,12 +314,11 @@ def export_all_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What the latest ledger batch changes in the export. The export as it stood before is
-    written first, as the published copy, and then merged with the changes."""
+    """What the latest ledger batch changes in the export. The changes are merged into the
+    export as it stood before that batch, and the result is written to a fresh work folder."""
     t = Tables(spark, folder)
-    work = new_work_dir(spark, "export_changes")
-    published = store_export(export.deduplicated_export(export.before_latest_batch(t.ledger), t.results), f"{work}/published")
-    return merge_export(published, t.ledger, t.results, f"{work}/merged")
+    published = export.deduplicated_export(export.before_latest_batch(t.ledger), t.results)
+    return merge_export(published, t.ledger, t.results, new_work_dir(spark, "export_changes"))
 
 
 def export_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
