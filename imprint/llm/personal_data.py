@@ -14,6 +14,7 @@ them are rewritten into the variants that the patterns miss.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
+WORD = re.compile(r"\w")
 PARTS = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 MOST_PARTS = 12
 AROUND = 40
@@ -82,7 +84,8 @@ def base_spans(text: str) -> list[Span]:
 
 def stretches(text: str, most: int = 1 << 30) -> list[tuple[int, int]]:
     """Where personal data may stand: the surroundings of digits and at-signs, cut at
-    spaces unless digits go on behind them."""
+    spaces unless digits go on behind them. Surroundings with only spaces and marks
+    between them are one stretch, however long, so no written number is split."""
     out: list[list[int]] = []
     for m in TELLING.finditer(text):
         if out and m.start() < out[-1][1]:
@@ -92,7 +95,7 @@ def stretches(text: str, most: int = 1 << 30) -> list[tuple[int, int]]:
             a -= 1
         while b < len(text) and b < m.start() + AROUND and not (text[b].isspace() and not (b + 1 < len(text) and text[b + 1] in "0123456789(")):
             b += 1
-        if out and a <= out[-1][1] + 1 and b - out[-1][0] <= 3 * AROUND:
+        if out and (a <= out[-1][1] or not WORD.search(text, out[-1][1], a)):
             out[-1][1] = b
         else:
             out.append([max(a, out[-1][1]) if out else a, b])
@@ -119,25 +122,28 @@ Weights = dict[tuple[int, str], float]
 
 def decode(weights: Weights, text: str, start: int, end: int) -> list[Span]:
     """The best segmentation of a stretch into spans and parts outside of any."""
-    cuts = [start, *(start + m.end() for m in PARTS.finditer(text[start:end]))]
-    best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
+    cuts = array("q", [start])
+    cuts.extend(m.end() for m in PARTS.finditer(text, start, end))
+    best, steps, kinds = array("d", [0.0]), array("b", [0]), array("b", [-1])  # a stretch can be a whole long text
     for j in range(1, len(cuts)):
-        top = (best[j - 1][0], j - 1, -1)
+        top = (best[j - 1], j - 1, -1)
         if not text[cuts[j] - 1].isspace():
             for i in range(max(0, j - MOST_PARTS), j):
                 if text[cuts[i]].isspace() or cuts[j] - cuts[i] < 6:
                     continue
                 seen = features(text, cuts[i], cuts[j])
                 for kind in range(len(KINDS)):
-                    score = best[i][0] + sum(weights.get((kind, f), 0.0) for f in seen)
+                    score = best[i] + sum(weights.get((kind, f), 0.0) for f in seen)
                     if score > top[0] + 1e-9:
                         top = (score, i, kind)
-        best.append(top)
+        best.append(top[0])
+        steps.append(j - top[1])
+        kinds.append(top[2])
     out, j = [], len(cuts) - 1
     while j:
-        _, i, kind = best[j]
-        if kind >= 0:
-            out.append(Span(cuts[i], kind, cuts[j]))
+        i = j - steps[j]
+        if kinds[j] >= 0:
+            out.append(Span(cuts[i], kinds[j], cuts[j]))
         j = i
     return out[::-1]
 
@@ -159,7 +165,7 @@ def variants(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[st
 
 
 def fit(texts: list[str], epochs: int = 4, most: int = 3000) -> Weights:
-    """Averaged structured perceptron over at most ``most`` stretches of the texts."""
+    """Averaged structured perceptron over about ``most`` stretches of the texts, or fewer long ones."""
     rng = np.random.default_rng(5)
     examples = []
     for text in texts:
@@ -168,7 +174,7 @@ def fit(texts: list[str], epochs: int = 4, most: int = 3000) -> Weights:
         text, spans = variants(text, spans, rng)
         examples += [(text[max(0, a - 1) : b + 1], a - max(0, a - 1), b - max(0, a - 1), [Span(s.start - max(0, a - 1), s.kind, s.end - max(0, a - 1)) for s in spans if a <= s.start and s.end <= b])
                      for a, b in stretches(text, 50)]
-        if len(examples) > most:
+        if len(examples) > most or sum(b - a for _, a, b, _ in examples) > 3 * AROUND * most:
             break
     weights, total, step = defaultdict(float), defaultdict(float), 1
     for kind in range(len(KINDS)):

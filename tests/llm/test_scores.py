@@ -1,5 +1,6 @@
 """Learned operators: accuracy on texts held out of training, and exact patterns. All texts are made up."""
 
+import itertools
 import random
 import re
 
@@ -94,3 +95,13 @@ def test_random_field_adds_what_the_patterns_miss(spark):
     assert all(not found[i].added and not found[i].base for i in (121, 122, 123))
     assert all([s.kind for s in found[i].base] == ["phone", "email", "ip"] for i in range(120))
     assert personal_data.summary(personal_data.find_personal_data(docs, {})).where("doc_id = 0").first().n_phone == 1
+
+
+def test_random_field_keeps_numbers_of_long_lists_whole():
+    """The numbers are made up."""
+    weights = {(3, "shape 4 9"): 2.0, (3, "shape 4  9"): 2.0, (3, "shape 4 / 9"): 2.0, (3, "bias"): -1.0}
+    for number, between in itertools.product(("0171 234567890", "0171 / 234567890", "0171  234567890"), (", ", "\n", "; tel ")):
+        text = between.join([number] * 300)
+        found = [s for a, b in personal_data.stretches(text) for s in personal_data.decode(weights, text, a, b)]
+        step = len(number + between)
+        assert found == [(i * step, 3, i * step + len(number)) for i in range(300)]
