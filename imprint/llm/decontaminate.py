@@ -70,22 +70,21 @@ def seed_rows(table: DataFrame, bitmap=None) -> DataFrame:
     return table.mapInArrow(rows, SEED_TYPE)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold a passage of a benchmark item.
-
-    Returns one row per document and item: id_col, item_col, agreeing_words (the most
-    that agree in one stretch) and seeds (common seeds verified). A passage counts if,
-    of twelve words in a row, at least 80 % are the same words at the same places; an
-    item of eight to eleven words counts as a whole. Shorter items give no evidence and
-    match nothing. Where items share a passage, the one with the least id is named. Case
-    and punctuation don't matter. Null and empty texts match nothing; rows with a null
-    id are left out, since they can't be named. Other columns are ignored.
+def match(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id",
+          item_text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Documents with benchmark passages: (id, sharers, agreeing_words, seeds), and the items
+    behind each value of ``sharers``: (sharers, item).
+
+    Texts are compared with each distinct passage once. ``sharers`` is a hash of the set of
+    items that hold the passage, so passages of the same items are counted together before
+    the items are listed.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
-    known = stored(seed_rows(items).groupBy("seed", "around").agg(
-        F.min("id").alias("item"), F.max(F.least("n_words", F.lit(STRETCH))).alias("stretch")), "benchmark-seeds")
+    held = stored(seed_rows(items).distinct(), "benchmark-seeds")
+    known = stored(held.groupBy("seed", "around").agg(
+        F.bit_xor(F.xxhash64("id")).alias("sharers"), F.max(F.least("n_words", F.lit(STRETCH))).alias("stretch")), "benchmark-passages")
+    members = stored(held.join(known, ["seed", "around"]).select("sharers", F.col("id").alias("item")).distinct(), "benchmark-items")
     count = known.count()
     bitmap = spark.sparkContext.broadcast(slot_bitmap(known, "seed", slot_bits(count)))
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -95,9 +94,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return (
         found.join(small(known, 200_000), "seed").withColumn("agree", agree).withColumn("most", most)
         .where(F.col("most") >= F.ceil(F.lit(AGREE) * F.col("stretch")))
-        .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
-        .agg(F.max("most").alias("agreeing_words"), F.count(F.lit(1)).alias("seeds"))
-    )
+        .groupBy("id", "sharers").agg(F.max("most").alias("agreeing_words"), F.count(F.lit(1)).alias("seeds"))
+    ), members
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Documents that hold a passage of a benchmark item.
+
+    Returns one row per document and item: id_col, item_col, agreeing_words (the most
+    that agree in one stretch) and seeds (common seeds verified). A passage counts if,
+    of twelve words in a row, at least 80 % are the same words at the same places; an
+    item of eight to eleven words counts as a whole. Shorter items give no evidence and
+    match nothing. Where items share a passage, each of them is named. Case
+    and punctuation don't matter. Null and empty texts match nothing; rows with a null
+    id are left out, since they can't be named. Other columns are ignored.
+    """
+    found, members = match(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    return found.join(small(members), "sharers").groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(
+        F.max("agreeing_words").alias("agreeing_words"), F.sum("seeds").alias("seeds"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -110,4 +125,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without any benchmark passage, all columns kept."""
-    return without(docs, find_passages(docs, benchmark, id_col, text_col).select(id_col), id_col)
+    return without(docs, match(docs, benchmark, id_col, text_col)[0].select("id"), id_col)

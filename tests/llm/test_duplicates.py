@@ -112,10 +112,20 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
             (6, " ".join(passage.split()[:7]))]
     items = spark.createDataFrame([(7, passage), (9, passage), (8, "short item"), (10, None)], "item_id long, text string")
     found = decontaminate.find_passages(docs_of(spark, rows), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (1, 9), (2, 7), (2, 9)}
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs_of(spark, rows), items).collect()} == {3, 4, 5, 6}
 
 
+def test_every_item_that_shares_a_benchmark_passage_is_named(spark):
+    word = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = word("story", 30)
+    items = spark.createDataFrame([(3, f"{shared} {word('who', 14)}"), (7, f"{shared} {word('where', 14)}"), (5, word("other", 20))], "item_id long, text string")
+    docs = docs_of(spark, [(1, shared), (2, f"{shared} {word('where', 14)}"), (4, word("where", 14))])
+    found = {(r.doc_id, r.item_id): r.seeds for r in decontaminate.find_passages(docs, items).collect()}
+    assert found.keys() == {(1, 3), (1, 7), (2, 3), (2, 7), (4, 7)} and found[2, 7] > found[2, 3]
+    assert {(r.doc_id, r.n_items, r.closest_item) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 2, "3"), (2, 2, "7"), (4, 1, "7")}
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
