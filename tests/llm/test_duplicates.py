@@ -1,6 +1,7 @@
 """Operators that find copies, similar texts, repeated strings and benchmark passages, against brute force."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -126,6 +127,24 @@ def test_every_item_that_shares_a_benchmark_passage_is_named(spark):
     assert {(r.doc_id, r.n_items, r.closest_item) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 2, "3"), (2, 2, "7"), (4, 1, "7")}
 
 
+def test_short_benchmark_items_are_found_with_every_allowed_replacement(spark):
+    allowed = {8: 1, 9: 1, 10: 2, 11: 2}
+    word = lambda n: [f"item{n}word{i}" for i in range(n)]
+    items = spark.createDataFrame([(n, " ".join(word(n))) for n in range(1, 12)], "item_id long, text string")
+    texts, want = [], set()
+    for n in range(1, 12):
+        for changed in range(4):
+            for places in itertools.combinations(range(n), changed):
+                if changed <= allowed.get(n, 0):
+                    want.add((len(texts), n))
+                texts.append("before it " + " ".join("new" if i in places else w for i, w in enumerate(word(n))) + " after it")
+    want.add((len(texts), 10))
+    texts.append(" ".join(word(10)[1:9]))
+    texts += [" ".join(word(10)[:7]), " ".join(word(5)[:4])]
+    found = decontaminate.find_passages(docs_of(spark, list(enumerate(texts))), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
