@@ -29,7 +29,8 @@ from imprint.llm import words
 
 BLOCK_BYTES = 2 << 20
 BLOCK_PIECES = 1 << 19
-LONGEST_WORD = 64  # bytes; a longer one is cut there
+UNSCALED_BYTES = 64  # of a longer word, the sums are scaled anew every SCALED_BYTES
+SCALED_BYTES = 16
 BYTE_WEIGHT = np.exp(-12.0)
 SCALE = 5.0  # weights carry exp(SCALE) per byte, which cancels out and avoids underflow
 TABLE_BITS = 20
@@ -171,22 +172,31 @@ def lattice(vocab: Vocabulary, sums: np.ndarray, data: np.ndarray, starts: np.nd
     first_edge = np.zeros(first[-1], np.int32)
     first_edge[end[new]] = new
     place = np.arange(first[-1], dtype=np.int32) - np.repeat(first[:-1], lengths + 1)
-    depth = place[end[new]].astype(np.int16)
+    depth = place[end[new]].astype(np.min_scalar_type(int(lengths.max(initial=0))))
     by_depth = np.argsort(depth, kind="stable")
-    for group in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
+    summed, scale_at = np.zeros(len(new)), UNSCALED_BYTES + 1
+    long = np.flatnonzero(lengths > UNSCALED_BYTES)
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(depth[by_depth])) + 1), len(by_depth)]):
+        group = by_depth[a:b]
+        deep = int(depth[group[0]])
+        if deep >= scale_at:  # later edges begin at most the longest piece before
+            long = long[lengths[long] >= deep]
+            last = first[long][:, None] + np.arange(max(deep - vocab.longest, 0), deep)
+            total[last] /= total[last].max(axis=1, keepdims=True)
+            scale_at = deep + SCALED_BYTES
         own = count[group]
         offsets = np.cumsum(own) - own
         edges = np.repeat(new[group] - offsets, own) + np.arange(own.sum())
         reached = weight[edges] * total[begin[edges]]
         weight[edges] = reached
-        total[end[new[group]]] = np.add.reduceat(reached, offsets)
+        summed[group] = total[end[new[group]]] = np.add.reduceat(reached, offsets)
     share = np.zeros(len(end))
     running, open_nodes = np.zeros(len(new)), np.arange(len(new))
     for step in range(int(count.max(initial=0))):
         open_nodes = open_nodes[count[open_nodes] > step]
         edges = new[open_nodes] + step
         running[open_nodes] += weight[edges]
-        share[edges] = running[open_nodes] / total[end[edges]]
+        share[edges] = running[open_nodes] / summed[open_nodes]
     share[np.append(new[1:], len(end)) - 1] = 2  # whatever rounding left out
     return Lattice(first_edge, share, begin, piece)
 
@@ -202,15 +212,7 @@ def word_starts(vocab: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.
     start = np.zeros(len(data) + 1, bool)
     start[offsets] = True
     start[1:-1] |= ~vocab.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    at = np.flatnonzero(start)
-    long = np.flatnonzero(np.diff(at) > LONGEST_WORD)
-    more = []
-    for a, b in zip(at[long], at[long + 1], strict=True):
-        cut = np.arange(a + LONGEST_WORD - 3, b - 3, LONGEST_WORD - 3)
-        for _ in range(3):  # not inside a character
-            cut = cut + ((data[cut] & 0xC0) == 0x80)
-        more.append(cut)
-    return np.unique(np.concatenate([at, *more])) if more else at
+    return np.flatnonzero(start)
 
 
 def sample_pieces(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

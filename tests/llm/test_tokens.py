@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,27 @@ def test_segmentations_come_up_with_their_probability(model):
     assert all(abs(seen[w] / 20_000 - p / sum(want.values())) < 0.015 for w, p in want.items())
 
 
+def test_long_runs_are_sampled_as_a_whole(model):
+    """How often a piece ends at each byte, against sums over all segmentations."""
+    vocab = pieces.vocabulary(model, 1.0)
+    texts = [vocab.data[a:b].tobytes() for a, b in itertools.pairwise(vocab.starts)]
+    weights = {t: Fraction(vocab.weights[i]) for i, t in enumerate(texts) if len(t) > 1 or i > 258}
+    run, draws = "=" * 150 + "abcdefghij" * 10, 4000
+    whole = (" " + run).encode()
+    n = len(whole)
+    before, after = [Fraction(1)] + [Fraction(0)] * n, [Fraction(0)] * n + [Fraction(1)]
+    steps = [(a, b, weights[whole[a:b]]) for a in range(n) for b in range(a + 1, min(n, a + vocab.longest) + 1) if whole[a:b] in weights]
+    for a, b, w in steps:
+        before[b] += before[a] * w
+    for a, b, w in reversed(steps):
+        after[a] += after[b] * w
+    drawn, counts = pieces.sample_pieces(vocab, pa.array([run] * draws), np.arange(draws, dtype=np.uint64), 0)
+    seen = np.bincount(np.concatenate([np.cumsum([len(texts[i]) for i in x]) for x in np.split(drawn, np.cumsum(counts)[:-1])]), minlength=n + 1)
+    assert all(abs(seen[k] / draws - float(before[k] * after[k] / before[n])) < 0.04 for k in range(1, n + 1))
+    drawn, counts = pieces.sample_pieces(vocab, pa.array(["=" * 70_000, "\U00012345" * 5000]), np.arange(2, dtype=np.uint64), 0)
+    assert [sum(len(texts[i]) for i in x) for x in np.split(drawn, counts[:1])] == [70_001, 20_001]
+
+
 def test_token_counts_equal_the_encoder(spark, model):
     enc, rng = token_counts.encoder(model), random.Random(1)
     texts = ODD + ["".join(rng.choice("ab c▁é\n日🙂<") for _ in range(rng.randint(1, 400))) for _ in range(300)]
