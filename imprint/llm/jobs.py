@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role,
-text), each as ``<name>.parquet``. The tokenizer model is read from the folder that
+toxic), ``benchmark`` (item_id, text), ``conversations`` (conv_id, turn, role,
+text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html), each as ``<name>.parquet``. The tokenizer model is read from the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -19,11 +19,13 @@ from imprint.llm import (
     exact_dedup,
     factorisation,
     jaccard_join,
+    page_text,
     personal_data,
     pieces,
     repeated_text,
     token_counts,
     toxicity,
+    vector_codes,
 )
 
 
@@ -96,3 +98,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation with its roles repaired, as chat text."""
     return chat_format.format_chats(table(spark, folder, "conversations"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 codebook entries, with the error that it makes."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages")
+    return page_text.main_text(pages, page_text.train(pages)).select("page_id", "url", "text", "n_chars")
