@@ -230,26 +230,21 @@ def feed_version_conflicts(features: DataFrame, layout: Layout = HABITAT_MAPPER)
 
 
 def landing_lag(features: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Hours from measurement to first landing, per record with a well-formed time.
+    """Hours from measurement to first landing, per record with a readable time.
 
-    Two partial aggregations: the least valid time per (record, landing), then
-    the value at the record's first landing.
+    A time is readable if it has the feed's form and exists: 30 February doesn't. Two partial
+    aggregations: the least readable time per (record, landing), then the value at the record's
+    first landing.
     """
     m = prop(layout.measured_at, layout)
-    valid = F.when(m.rlike(ISO_SECONDS_PATTERN), m)
-    per_landing = features.groupBy(record_id(layout).alias(layout.record_id), LANDED_AT).agg(
-        F.min(valid).alias("_m")
-    )
+    measured = F.try_to_timestamp(F.concat(F.when(m.rlike(ISO_SECONDS_PATTERN), m), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    per_landing = features.groupBy(record_id(layout).alias(layout.record_id), LANDED_AT).agg(F.min(measured).alias("_m"))
     per_id = per_landing.groupBy(layout.record_id).agg(
-        F.min(LANDED_AT).alias("first_landed_at"), F.min_by("_m", LANDED_AT).alias("_m")
+        F.min(LANDED_AT).alias("first_landed_at"), F.min_by("_m", LANDED_AT).alias("measured_at")
     )
-    measured = F.try_to_timestamp(F.concat("_m", F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
-    return per_id.select(
-        layout.record_id, measured.alias("measured_at"), "first_landed_at",
-    ).where(F.col("measured_at").isNotNull()).withColumn(
-        "lag_hours",
-        (F.unix_micros("first_landed_at") - F.unix_micros("measured_at")) / F.lit(3_600_000_000.0),
-    ).select(layout.record_id, "measured_at", "first_landed_at", "lag_hours")
+    lag = (F.unix_micros("first_landed_at") - F.unix_micros("measured_at")) / F.lit(3_600_000_000.0)
+    return per_id.where(F.col("measured_at").isNotNull()).select(
+        layout.record_id, "measured_at", "first_landed_at", lag.alias("lag_hours"))
 
 
 # Attributes the current observation table keeps for each record.

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 import golden
 from golden import RUN1, feature_rows
-from imprint.sources.feed_api import date_slices, register_feed_source
+from imprint.sources.feed_api import AnswerTooLarge, date_feed, date_slices, register_feed_source
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(golden)
@@ -77,3 +77,42 @@ def test_numbers_keep_source_text(spark):
            .load().first())
     assert row.properties.mosquitohabitatmapperMeasurementLatitude == "1.50"
     assert row.properties.mosquitohabitatmapperGlobeTeams == "true"
+
+
+# A made-up service: (measuredDate, MeasuredAt) of its records. Either date may be missing, the last
+# two records are equal, and two undated ones are too.
+RECORDS = [
+    ("2024-01-01", "2024-01-01T08:00:00"), ("2024-01-02", None), ("2024-01-05", "2024-01-09T08:00:00"), ("2024-01-31", None),
+    (None, "2024-01-03T08:00:00"), (None, None), (None, None), ("2024-02-30", "2024-01-20T08:00:00"), ("2023-12-31", "2024-01-04T08:00:00"),
+    ("2024-01-17", None), ("2024-01-17", None),
+]
+
+
+def service(most):
+    """It selects by measuredDate, puts undated records in every answer and gives ``most`` at once."""
+    def get(url, params):
+        undated = (None, "2024-02-30")
+        found = [r for r in RECORDS if r[0] in undated or params["startdate"] <= r[0] <= params["enddate"]]
+        if len(found) > most:
+            raise AnswerTooLarge
+        if params["geojson"] == "FALSE":
+            return json.dumps({"results": [{"measuredDate": d, "data": {"mosquitohabitatmapperMeasuredAt": m}} for d, m in found]}).encode()
+        return json.dumps({"features": [{"type": "Feature", "properties": {"mosquitohabitatmapperMeasuredAt": m}} for _, m in found]}).encode()
+    return get
+
+
+@pytest.mark.parametrize(("days", "most"), [(400, 99), (1, 99), (7, 99), (400, 6), (7, 6)])
+def test_every_record_comes_once_whatever_its_dates(spark, days, most):
+    name = register_feed_source(spark, service(most), name=f"habitat_feed_service{days}_{most}")
+    want = [r for r in RECORDS if r[0] != "2023-12-31"]
+    features = spark.read.format(name).option("url", "u").option("start", "2024-01-01").option("end", "2024-01-31") \
+        .option("slice_days", str(days)).load()
+    assert sorted(str(r.properties.mosquitohabitatmapperMeasuredAt) for r in features.collect()) == sorted(str(m) for _, m in want)
+    dates = date_feed(spark, "u", "2024-01-01", "2024-01-31", days, name)
+    assert sorted((str(r.measuredDate), str(r.MeasuredAt)) for r in dates.collect()) == sorted((str(d), str(m)) for d, m in want)
+
+
+def test_a_day_that_is_too_large_fails_instead_of_leaving_a_gap(spark):
+    name = register_feed_source(spark, service(5), name="habitat_feed_full")
+    with pytest.raises(Exception, match="AnswerTooLarge"):
+        date_feed(spark, "u", "2024-01-01", "2024-01-31", 7, name).collect()

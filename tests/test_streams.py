@@ -159,3 +159,20 @@ def test_failed_photo_that_lands_again_is_stored_once(spark, scratch):
     for _ in range(2):  # without any new landing
         added = run("abcdefghijkmnopq")
         assert added.where(F.col("PhotoUrl").contains("/k/")).count() == 1
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_two_landings_of_one_day_are_two_runs(spark, scratch, files):
+    later = DAY1 + dt.timedelta(hours=5)
+    day1, day2 = feature_rows(spark, RUN1, DAY1), feature_rows(spark, RUN2, later)
+    host, daily = host_rows(spark), LedgerStore(spark, f"{scratch}/daily", create=True)
+    refresh_ledger(day1, daily, f"{scratch}/d1", host=host)
+    refresh_ledger(day2, daily, f"{scratch}/d2", host=host)
+    day1.unionByName(day2).repartition(files, F.rand(3)).write.parquet(f"{scratch}/landing/a")
+    store = LedgerStore(spark, f"{scratch}/streamed", create=True)
+    run = lambda: ledger_refresh_stream(spark, f"{scratch}/landing/*", store, host, f"{scratch}/work", f"{scratch}/ckpt")
+    added = run()
+    cols = [c for c in added.columns if c not in ("_pos", "_batch_id")]
+    assert same_rows(added.select(*cols), daily.read().select(*cols))
+    land(day2, f"{scratch}/landing", "again")
+    assert run().count() == daily.read().count()
