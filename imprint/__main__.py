@@ -6,7 +6,8 @@ The data folder holds habitat_features, habitat_results, photo_ledger and
 thumbnails as ``<name>.parquet``. With ``--format csv`` the result is written
 in the published quoted CSV dialect; ``--order-by`` range-sorts the rows, as
 the published export is sorted by ``mhm_MosquitoHabitatMapperId``. ``daily_run``
-takes ``--keep FOLDER``, where the ledger's added batches last from run to run.
+takes ``--keep FOLDER``, where the ledger's added batches last from run to run, and
+``--create`` if there is no ledger yet. ``first_run`` creates one in ``--keep FOLDER``.
 """
 
 from __future__ import annotations
@@ -31,13 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="show", choices=["parquet", "csv", "show"])
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--order-by", action="append", default=None, help="column to sort the output by")
-    parser.add_argument("--keep", help="daily_run only: folder that keeps the ledger's added batches")
+    parser.add_argument("--keep", help="daily_run and first_run: folder that keeps the ledger")
+    parser.add_argument("--create", action="store_true", help="daily_run only: start a ledger if there is none")
     args = parser.parse_args(argv)
-    if args.keep and args.job != "daily_run":
-        parser.error("--keep is for daily_run")
+    if args.keep and args.job not in ("daily_run", "first_run"):
+        parser.error("--keep is for daily_run and first_run")
+    if args.create and args.job != "daily_run":
+        parser.error("--create is for daily_run")
 
     spark = build_session(args.master)
-    options = {"keep": args.keep} if args.keep else {}
+    options = {name: value for name, value in (("keep", args.keep), ("create", args.create)) if value}
     result = getattr(catalog, args.job)(spark, args.data, **options)
     if args.format == "show" or not args.out:
         result.show(50, truncate=False)

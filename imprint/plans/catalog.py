@@ -284,20 +284,36 @@ def genuine_export(spark: SparkSession, folder: str) -> DataFrame:
     return store_export(export.deduplicated_export(integrity.genuine_rows(t.ledger, t.host), t.results), f"{work}/export")
 
 
-def daily_run(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, keep: str | None = None, create: bool = False) -> DataFrame:
     """Add the current feed's new photos to the kept ledger, then publish its report and export.
 
-    Added batches last in ``keep``; each run writes its other outputs to a folder of its own
-    there. Without ``keep`` a fresh work folder is used. Nothing is exported if the update fails.
+    Added batches and the ledger's CSV copy last in ``keep``; each run writes its other outputs to
+    a folder of its own there. Without ``keep`` a fresh work folder is used. A missing ledger is
+    started only with ``create``. Nothing is exported if the update fails.
     """
     t = Tables(spark, folder)
     root = keep.rstrip("/") if keep else new_work_dir(spark, "daily_run")
     run = f"{root}/run-{uuid.uuid4().hex[:12]}"
-    store = LedgerStore(spark, f"{root}/batches", base=(table_path(folder, "photo_ledger"),))
-    refresh_ledger(t.features, store, run, host=t.host)
+    store = LedgerStore(spark, f"{root}/batches", base=(table_path(folder, "photo_ledger"),), create=create)
+    refresh_ledger(t.features, store, run, host=t.host, csv_dir=f"{root}/ledger_csv")
     return store_export(export.deduplicated_export(store.read(), t.results), f"{run}/export")
 
 
+def first_run(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """Create the ledger from the whole current feed, where none exists yet in ``keep``.
+
+    A run that was stopped before its ledger was complete starts again; an existing ledger
+    makes it fail. Failed fetches, the CSV copy and the report are written beside the ledger.
+    """
+    t = Tables(spark, folder)
+    root = keep.rstrip("/") if keep else new_work_dir(spark, "first_run")
+    store = LedgerStore(spark, f"{root}/batches", create=True)
+    if not store.read_added().isEmpty():
+        raise FileExistsError(f"there is a ledger in {root}")
+    refresh_ledger(t.features, store, f"{root}/first", host=t.host, csv_dir=f"{root}/ledger_csv")
+    return store.read()
+
+
 def export_with_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return export.export_with_flags(t.ledger, t.results)

@@ -6,7 +6,6 @@ never deletes anything.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from imprint.operators import ledger as ledger_ops
 from imprint.operators.export import apply_export_changes, deduplicated_export, export_changes, export_of_records
 from imprint.operators.feed import current_table, landing_versions, merge_versions, split_valid
 from imprint.operators.summary import duplication_summary, report_text
-from imprint.sinks.files import write_quoted_csv, write_report
+from imprint.sinks.files import is_complete, write_quoted_csv, write_report
 from imprint.sinks.ledger_store import LedgerStore
 from imprint.sources.http import Transport, fetch_and_hash
 
@@ -29,19 +28,26 @@ class RefreshOutcome:
     failures_path: str
     csv_path: str
     report_path: str
+    requests_path: str | None = None
 
 
 def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host: DataFrame | None = None,
                    transport: Transport | None = None, parallelism: int | None = None, pause_s: float = 0.0,
-                   as_of: str | None = None, layout: Layout = HABITAT_MAPPER) -> RefreshOutcome:
+                   as_of: str | None = None, layout: Layout = HABITAT_MAPPER, retries: int = 2,
+                   csv_dir: str | None = None) -> RefreshOutcome:
     """The daily run.
 
     Flattens the current feed into photo rows, fetches and hashes the
     thumbnails of URLs the ledger lacks (once per URL, from a host table or
     over HTTP), appends the hashed rows as one new batch, writes failed
-    fetches apart so a later run retries them, then writes a CSV copy of the
-    whole ledger and the duplication report. Rerunning on the same inputs
+    fetches apart so a later run retries them, then writes the duplication
+    report and brings the ledger's CSV copy up to date (in ``csv_dir``, which
+    lasts between runs, or in ``out_dir``). Rerunning on the same inputs
     appends nothing: every URL it would add is then stored.
+
+    Over HTTP, requests begin at least ``pause_s`` seconds apart. A run that
+    was stopped goes on in the same ``out_dir`` without asking again for what
+    the host has answered; what failed in a finished run is asked for anew.
     """
     out = out_dir.rstrip("/")
     spark = features.sparkSession
@@ -52,14 +58,17 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
     rows_path = f"{out}/new_rows/{layout.batch_col}={batch_id}"
     ledger_ops.new_photo_rows(features, ledger, layout).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    needed = ledger_ops.needed_thumbnails(rows, layout)
+    needed, requests_path = ledger_ops.needed_thumbnails(rows, layout), None
     if host is not None:
         fetched = ledger_ops.hashed_host(host)
     else:
-        # Stored, so that a second action doesn't fetch again. Answers are saved under a new name
-        # each run: what failed in an earlier one is to be asked for again.
+        # Stored, so that a second action doesn't fetch again.
         fetched_path = f"{out}/fetched/{layout.batch_col}={batch_id}"
-        fetch_and_hash(needed, layout.thumb_col, f"{out}/answers/{uuid.uuid4().hex}", transport, parallelism, pause_s) \
+        finished = 0
+        while is_complete(spark, f"{out}/runs/{finished}/finished"):
+            finished += 1
+        requests_path = f"{out}/runs/{finished}"
+        fetch_and_hash(needed, layout.thumb_col, requests_path, transport, parallelism, pause_s, retries) \
             .write.mode("overwrite").parquet(fetched_path)
         fetched = spark.read.parquet(fetched_path)
     # One row per needed URL; stored so the failures and the batch use the same answers.
@@ -75,12 +84,12 @@ def refresh_ledger(features: DataFrame, store: LedgerStore, out_dir: str, host:
         batch_path = store.commit(batch, batch_id)
 
     updated = store.read()
-    csv_path = f"{out}/ledger_csv"
-    write_quoted_csv(updated, csv_path, order_by=[layout.batch_col, layout.pos_col], mode="overwrite",
-                     columns=list(layout.ledger_text_columns))
+    csv_path = store.publish_csv(csv_dir or f"{out}/ledger_csv")
     report_path = f"{out}/summary"
     write_report(report_text(duplication_summary(updated, layout), as_of), report_path)
-    return RefreshOutcome(batch_id, batch_path, failures_path, csv_path, report_path)
+    if requests_path:
+        results.limit(0).write.mode("overwrite").parquet(f"{requests_path}/finished")
+    return RefreshOutcome(batch_id, batch_path, failures_path, csv_path, report_path, requests_path)
 
 
 def publish_export(ledger: DataFrame, results: DataFrame, path: str, single_file: bool = False,

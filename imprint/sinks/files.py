@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,12 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing the folder ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_quoted_csv(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "error",
                      single_file: bool = False, columns: list[str] | None = None) -> None:
     """Write ``df`` (or its ``columns``) in the published CSV dialect.

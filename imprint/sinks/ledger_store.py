@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imprint.config import HABITAT_MAPPER, Layout
+from imprint.sinks.files import is_complete, write_quoted_csv
 from imprint.sources.tables import ledger_schema, read_ledger
 
 
@@ -35,7 +36,14 @@ class LedgerStore:
     def _read_base(self) -> DataFrame | None:
         if not self.base:
             return None
-        return read_ledger(self.spark, list(self.base), self.layout)
+        try:
+            return read_ledger(self.spark, list(self.base), self.layout)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            if self.create:
+                return None
+            raise LedgerMissing(f"no ledger at {self.base}; ask for creation to start one") from err
 
     def _read_batches(self) -> DataFrame | None:
         try:
@@ -66,6 +74,23 @@ class LedgerStore:
             return self.spark.createDataFrame([], ledger_schema(self.layout))
         return added
 
+    def publish_csv(self, path: str) -> str:
+        """A quoted CSV copy of the ledger that grows with it; returns a pattern for its folders in order.
+
+        The base and every batch have a folder each, with rows in ledger order. Folders that are
+        complete stay as they are, so a run writes its own batch only.
+        """
+        text, order = list(self.layout.ledger_text_columns), [self.layout.batch_col, self.layout.pos_col]
+        base, added = self._read_base(), self._read_batches()
+        if base is not None and not is_complete(self.spark, f"{path}/base"):
+            write_quoted_csv(base, f"{path}/base", order_by=order, mode="overwrite", columns=text)
+        batches = [] if added is None else sorted(r[0] for r in added.select(order[0]).distinct().collect())
+        for batch in batches:
+            folder = f"{path}/batch-{batch:08d}"
+            if not is_complete(self.spark, folder):
+                write_quoted_csv(added.where(F.col(order[0]) == batch), folder, order_by=order[1:], mode="overwrite", columns=text)
+        return f"{path}/*"
+
     def commit(self, rows: DataFrame, batch_id: int) -> str:
         """Write ``rows`` as batch ``batch_id``, replacing that batch if it exists."""
         path = f"{self.batches_dir}/{self.layout.batch_col}={int(batch_id)}"

@@ -3,9 +3,11 @@
 from importlib import resources
 
 import duckdb
+import pytest
 
 from imprint.functions.columns import EMPTY_SHA256
 from imprint.plans import catalog
+from imprint.sinks.ledger_store import LedgerMissing
 
 EXPORT_SQL = (resources.files("imprint.plans") / "sql" / "deduplicated_export.sql").read_text()
 
@@ -34,3 +36,24 @@ def test_daily_run_lasts_and_a_second_run_adds_nothing(spark, odd_dir, scratch):
     assert first == export_of(ledger, odd_dir)
     assert sorted(map(tuple, catalog.daily_run(spark, odd_dir, keep=scratch).collect())) == first
     assert spark.read.parquet(f"{scratch}/batches").count() == added
+
+
+def test_first_run_creates_the_ledger_once(spark, odd_dir, scratch):
+    created = catalog.first_run(spark, odd_dir, keep=scratch)
+    host = f"(SELECT DISTINCT url, sha256(content) AS sha FROM read_parquet('{odd_dir}/thumbnails.parquet') WHERE status = 200)"
+    photos = (resources.files("imprint.plans") / "sql" / "photo_rows.sql").read_text()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW habitat_features AS SELECT * FROM read_parquet('{odd_dir}/habitat_features.parquet')")
+    want = con.sql(f"SELECT PhotoUrl, sha FROM ({photos}) p JOIN {host} h ON p.ThumbnailUrl = h.url").fetchall()
+    assert sorted(map(tuple, created.select("PhotoUrl", "ThumbnailSHA256Hash").collect())) == sorted(want) != []
+    assert created.select("_batch_id").distinct().collect()[0][0] == 0
+    with pytest.raises(FileExistsError):
+        catalog.first_run(spark, odd_dir, keep=scratch)
+
+
+def test_a_missing_ledger_is_started_only_if_asked_for(spark, odd_dir, scratch, tmp_path):
+    for name in ("habitat_features", "habitat_results", "thumbnails"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    with pytest.raises(LedgerMissing):
+        catalog.daily_run(spark, str(tmp_path), keep=scratch)
+    assert catalog.daily_run(spark, str(tmp_path), keep=scratch, create=True).count() > 0

@@ -154,7 +154,7 @@ def test_repeating_run2_changes_nothing(spark, runs):
 
 
 def test_ledger_csv_copy(spark, runs):
-    text = spark.read.text(f"{runs['root']}/run2/ledger_csv").collect()
+    text = spark.read.text(f"{runs['root']}/run2/ledger_csv/*").collect()
     header = text[0].value if text[0].value.startswith('"ThumbnailSHA256Hash"') else None
     assert header is not None
     assert all(line.value.startswith('"') for line in text)

@@ -14,7 +14,7 @@ from golden import RUN1, feature_rows, thumb
 from imprint.operators.summary import duplication_summary
 from imprint.plans.jobs import refresh_ledger
 from imprint.sinks.ledger_store import LedgerStore
-from imprint.sources.http import fetch_and_hash
+from imprint.sources.http import fetch_and_hash, requests_made
 
 # The transports below run on Python workers, which cannot import the test modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,3 +103,39 @@ def test_requests_keep_the_pause(spark, scratch):
     assert fetch_and_hash(urls, "u", f"{scratch}/answers", recording(scratch), parallelism=4, pause_s=0.2).count() == 5
     times, _ = requests_in(scratch)
     assert len(times) == 5 and all(b - a >= 0.2 for a, b in zip(times, times[1:]))
+
+
+def test_the_record_shows_pause_and_requests_over_a_restart(spark, scratch):
+    urls = spark.createDataFrame([(f"u{i}",) for i in range(6)], "u string")
+    with pytest.raises(Exception, match="crash|exited"):
+        fetch_and_hash(urls, "u", f"{scratch}/run", recording(scratch, crash_after=3), pause_s=0.3).collect()
+    assert fetch_and_hash(urls, "u", f"{scratch}/run", recording(scratch), pause_s=0.3).count() == 6
+    made = requests_made(spark, f"{scratch}/run").orderBy("started_at").collect()
+    assert [r.url for r in made] == requests_in(scratch)[1] and len(made) == 7
+    assert all(b.started_at - a.started_at >= 0.3 for a, b in zip(made, made[1:]))
+
+
+def test_a_stopped_run_goes_on_and_failures_are_asked_for_by_the_next(spark, scratch):
+    features = feature_rows(spark, RUN1, dt.datetime(2024, 1, 20, 13, tzinfo=dt.timezone.utc))
+    store = LedgerStore(spark, f"{scratch}/ledger", create=True)
+    asked = []
+
+    def run(get):
+        outcome = refresh_ledger(features, store, f"{scratch}/run", transport=get, parallelism=1)
+        asked.append(sorted(r.url for r in requests_made(spark, outcome.requests_path).collect()))
+        return outcome
+
+    def stopping(url):
+        if url == thumb("k"):
+            os._exit(1)
+        return transport(url)
+
+    with pytest.raises(Exception, match="crash|exited"):
+        run(stopping)
+    assert store.read().count() == 0
+    first = run(transport)
+    assert len(asked[0]) == len(set(asked[0])) + 1 and store.read().count() == 14  # only k was asked for twice
+    csv = [r.value for r in spark.read.text(first.csv_path).collect()]
+    run(transport)
+    assert asked[1] == [thumb("h"), thumb("i")] and store.read().count() == 14
+    assert [r.value for r in spark.read.text(first.csv_path).collect()] == csv and len(csv) == 15
