@@ -152,16 +152,6 @@ def export_with_flags(ledger: DataFrame, results: DataFrame, layout: Layout = HA
     return joined.select(*[export[c] for c in layout.export_output_columns], *EXPORT_FLAGS)
 
 
-def touched_records(ledger: DataFrame, batch_rows: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
-    """Records whose export rows a batch can change: those it adds rows to, and
-    those holding a picture the batch repeats. Every other record keeps its rows
-    and the counts of all its pictures."""
-    h, rec = layout.hash_col, layout.record_id
-    counts = hash_copies(ledger, layout)
-    sharing = join_hash_counts(ledger.select(h, rec), batch_rows.select(h).distinct(), counts, "left_semi", layout)
-    return sharing.select(rec).unionByName(batch_rows.select(rec)).distinct()
-
-
 def export_of_records(ledger: DataFrame, results: DataFrame, records: DataFrame,
                       layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """The deduplicated export restricted to ``records`` (one id column); uniqueness

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, profiles, summary
+from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, places, profiles, summary
 from imprint.plans.jobs import (
     fetch_thumbnails,
     merge_export,
@@ -24,6 +24,7 @@ from imprint.plans.jobs import (
 )
 from imprint.session import new_work_dir
 from imprint.sinks.ledger_store import LedgerStore
+from imprint.sinks.one_file import write_csv_file
 from imprint.sources.tables import Tables, table_path
 from imprint.streaming.alerts import repeat_alerts_stream as _alerts_stream
 from imprint.streaming.current import current_observations_stream as _current_stream
@@ -167,6 +168,11 @@ def user_reupload_rate(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.user_reupload_rate(t.ledger, t.host)
 
 
+def image_reuse_distance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return places.image_reuse_distance(t.ledger, t.host)
+
+
 # The landed feed.
 
 def feed_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +281,13 @@ def deduplicated_export(spark: SparkSession, folder: str) -> DataFrame:
     return store_export(export.deduplicated_export(t.ledger, t.results), new_work_dir(spark, "deduplicated_export"))
 
 
+def export_csv_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """The export published as one CSV file in a fresh work folder; returns the file's records."""
+    t, work = Tables(spark, folder), new_work_dir(spark, "export_csv_bytes")
+    return write_csv_file(export.deduplicated_export(t.ledger, t.results), f"{work}/export.csv", f"{work}/work",
+                          t.layout.export_prefix + t.layout.record_id, list(t.layout.export_output_columns))
+
+
 def genuine_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export without failed fetches: rows hashed from an error page or an empty body
     are written apart, to be fetched again, before duplicates are judged."""

@@ -29,6 +29,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()] if files.exists(folder) else []
+
+
 def write_quoted_csv(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "error",
                      single_file: bool = False, columns: list[str] | None = None) -> None:
     """Write ``df`` (or its ``columns``) in the published CSV dialect.

@@ -47,8 +47,8 @@ def test_current_table_survives_restart_and_replay(spark, scratch, compact_every
     assert got.where(F.col("landings") != 2).count() == 1  # only record 12 landed once
 
 
-@pytest.mark.parametrize("compact_every", [1, 50])
-def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, compact_every):
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, buckets):
     store = LedgerStore(spark, f"{scratch}/ledger", create=True)
     host, results = host_rows(spark), results_rows(spark)
     day1 = feature_rows(spark, RUN1, DAY1)
@@ -58,17 +58,17 @@ def test_summary_and_export_streams_match_batch_after_restart(spark, scratch, co
     landing = f"{scratch}/ledger_landing"
     land(ledger.where("_batch_id = 0"), landing, "b0")
     work, ckpt = f"{scratch}/sum", f"{scratch}/sum_ckpt"
-    first = duplication_summary_stream(spark, f"{landing}/*", work, ckpt).first()
+    first = duplication_summary_stream(spark, f"{landing}/*", work, ckpt, buckets=buckets).first()
     assert tuple(first) == (6, 16, 3, 13, 4, 9, 3, 5)
     ework, eckpt = f"{scratch}/exp", f"{scratch}/exp_ckpt"
-    before = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, compact_every=compact_every)
+    before = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, buckets=buckets)
     assert before.where("mhm_MosquitoHabitatMapperId = '2'").count() == 1
     land(ledger.where("_batch_id = 1"), landing, "b1")
-    final = duplication_summary_stream(spark, f"{landing}/*", work, ckpt)
+    final = duplication_summary_stream(spark, f"{landing}/*", work, ckpt, buckets=buckets)
     assert tuple(final.first()) == tuple(duplication_summary(ledger).first())
     report = "\n".join(r.value for r in spark.read.text(f"{work}/report").collect())
     assert "Occurrences of image duplication: 8/18" in report
-    after = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, compact_every=compact_every)
+    after = deduplicated_export_stream(spark, f"{landing}/*", results, ework, eckpt, buckets=buckets)
     assert same_rows(after, deduplicated_export(ledger, results))
     assert after.where("mhm_MosquitoHabitatMapperId = '2'").count() == 0  # withdrawn: a new copy arrived
 
