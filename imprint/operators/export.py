@@ -14,18 +14,19 @@ from imprint.config import HABITAT_MAPPER, Layout
 from imprint.functions.columns import blank_missing, ledger_order, type_rank
 from imprint.operators.duplicates import (
     COPIES,
-    duplication_counts,
     duplication_kinds,
     hash_copies,
     join_hash_counts,
     keep_first_instance,
     unique_photo_rows,
     with_copies,
+    with_duplication_counts,
 )
 
 
 def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Column | None = None,
-            attributes: tuple[str, ...] | None = None) -> DataFrame:
+            attributes: tuple[str, ...] | None = None, survives: Column | None = None,
+            also: tuple[Column, ...] = ()) -> DataFrame:
     """One row per record id from photo rows: the long-to-wide reshape.
 
     Each photo type's URLs are joined with the separator in ledger order
@@ -33,7 +34,9 @@ def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Colum
     attributes come from the record's first row by photo type priority, then
     ledger order; the missing-value text is a value like any other. With
     ``list_filter`` only rows meeting it are listed, while attributes still
-    come from all rows. ``photos`` counts the record's rows.
+    come from all rows. With ``survives`` both come from the rows meeting it
+    alone, and records without any are left out. ``also`` names further
+    aggregates over all of a record's rows. ``photos`` counts the record's rows.
 
     One aggregation per record: the collected list holds one record's photos,
     which is what the output row holds anyway.
@@ -46,14 +49,20 @@ def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Colum
         F.col(layout.batch_col).alias("b"), F.col(layout.pos_col).alias("p"),
         F.col(layout.url_col).alias("u"),
     )
-    if list_filter is not None:
-        entry = F.when(list_filter, entry)
+    order, listed = ledger_order(layout), survives if survives is not None else list_filter
+    if listed is not None:
+        entry = F.when(listed, entry)
+    if survives is not None:
+        order = F.when(survives, order)
     grouped = rows.groupBy(layout.record_id).agg(
         F.array_sort(F.collect_list(entry)).alias("_urls"),
-        F.min_by(F.struct(*[F.col(a) for a in attrs]), ledger_order(layout)).alias("_first"),
+        F.min_by(F.struct(*[F.col(a) for a in attrs]), order).alias("_first"),
         F.count(F.lit(1)).alias("photos"),
-        F.count(entry).alias("listed_photos"),
+        F.count(entry).alias("listed_photos"), *also,
     )
+    if survives is not None:
+        grouped = grouped.where(F.col("listed_photos") > 0)
+    extra = [c for c in grouped.columns if c not in (layout.record_id, "_urls", "_first", "photos", "listed_photos")]
 
     def of_type(rank: int):
         return lambda x: x.getField("t") == rank
@@ -65,7 +74,7 @@ def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Colum
     ]
     return grouped.select(
         layout.record_id, *lists, *[F.col("_first").getField(a).alias(a) for a in attrs],
-        "photos", "listed_photos",
+        "photos", "listed_photos", *extra,
     )
 
 
@@ -93,9 +102,9 @@ def join_dates(records: DataFrame, lookup: DataFrame, layout: Layout = HABITAT_M
     return records.join(lookup, layout.record_id, "inner")
 
 
-def to_export_layout(records: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
+def to_export_layout(records: DataFrame, layout: Layout = HABITAT_MAPPER, also: tuple[str, ...] = ()) -> DataFrame:
     """Blank missing values, rename and order the columns for the downstream
-    copy, and drop records without both coordinates."""
+    copy, and drop records without both coordinates. Columns ``also`` follow unchanged."""
     renames = {new: old for old, new in layout.export_renames}
     cells = [
         blank_missing(F.col(renames.get(c, c)), layout).alias(layout.export_prefix + c)
@@ -103,7 +112,7 @@ def to_export_layout(records: DataFrame, layout: Layout = HABITAT_MAPPER) -> Dat
     ]
     lat = layout.export_prefix + dict(layout.export_renames)[layout.latitude]
     lon = layout.export_prefix + dict(layout.export_renames)[layout.longitude]
-    return records.select(*cells).where((F.col(lat) != "") & (F.col(lon) != ""))
+    return records.select(*cells, *also).where((F.col(lat) != "") & (F.col(lon) != ""))
 
 
 def export_from_rows(rows: DataFrame, results: DataFrame, layout: Layout = HABITAT_MAPPER,
@@ -142,14 +151,11 @@ def export_with_flags(ledger: DataFrame, results: DataFrame, layout: Layout = HA
     """The deduplicated export with flags saying whether, and how, duplicates
     were removed from each record (judged over all its ledger rows)."""
     kinds = duplication_kinds(layout)
-    flags = duplication_counts(ledger, layout)[0].groupBy(layout.record_id).agg(
-        F.bool_or(kinds["removed"]).alias("removed_duplicate"),
-        *[F.bool_or(kinds[k]).alias(k) for k in EXPORT_FLAGS[1:]],
-    )
-    export = deduplicated_export(ledger, results, layout)
-    key = layout.export_prefix + layout.record_id
-    joined = export.join(flags, export[key] == flags[layout.record_id], "left")
-    return joined.select(*[export[c] for c in layout.export_output_columns], *EXPORT_FLAGS)
+    flags = [F.bool_or(kinds[k]).alias(f) for k, f in zip(("removed", *EXPORT_FLAGS[1:]), EXPORT_FLAGS, strict=True)]
+    # The same counts tell which rows survive and how the others repeat.
+    records = regroup(with_duplication_counts(ledger, layout), layout, survives=F.col(COPIES) == 1, also=tuple(flags))
+    dated = join_dates(records.drop("photos", "listed_photos"), date_lookup(results, layout), layout)
+    return to_export_layout(dated, layout, also=EXPORT_FLAGS)
 
 
 def export_of_records(ledger: DataFrame, results: DataFrame, records: DataFrame,

@@ -22,6 +22,7 @@ from imprint.operators.duplicates import (
     with_copies,
 )
 from imprint.operators.integrity import genuine_rows
+from imprint.operators.running import with_running_total
 from imprint.operators.summary import approx_distinct
 
 def _one() -> Column:
@@ -213,34 +214,13 @@ def repeated_ledger_urls(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) ->
 def user_running_duplicates(ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:
     """Each record with its user's running total of duplicate photos so far.
 
-    Records of a user are ordered by (measurement time, record id) as text. A
-    single account can own a large share of all records, so the running sum is
-    split: records are bucketed by the hour prefix of their measurement time
-    (a prefix preserves text order), each bucket sums locally, and a window over
-    the per-bucket totals, at most one row per user and hour, supplies each
-    bucket's offset.
+    Records of a user are ordered by (measurement time, record id) as text.
     """
     user, rec, m = layout.user, layout.record_id, layout.measured_at
     rows = with_copies(ledger.select(user, rec, m, layout.hash_col), layout)
-    records = rows.groupBy(rec).agg(
-        F.min(user).alias(user), F.min(m).alias(m), F.count_if(_dup()).alias("duplicate_photos")
-    ).withColumn("_bucket", F.substring(F.col(m), 1, 13))
-    local = Window.partitionBy(user, "_bucket").orderBy(m, rec).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    records = records.withColumn("_local", F.sum("duplicate_photos").over(local))
-    totals = records.groupBy(user, "_bucket").agg(F.sum("duplicate_photos").alias("_total"))
-    before = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col(user).alias("_user"), F.col("_bucket").alias("_obucket"),
-        F.coalesce(F.sum("_total").over(before), F.lit(0).cast("long")).alias("_offset"),
-    )
-    joined = records.join(
-        offsets, F.col(user).eqNullSafe(F.col("_user")) & F.col("_bucket").eqNullSafe(F.col("_obucket")), "inner"
-    )
-    return joined.select(
-        user, rec, m, "duplicate_photos", (F.col("_local") + F.col("_offset")).alias("running_duplicates"),
-    )
+    records = rows.groupBy(rec).agg(F.min(user).alias(user), F.min(m).alias(m), F.count_if(_dup()).alias("duplicate_photos"))
+    return with_running_total(records, user, [m, rec], "duplicate_photos", "running_duplicates").select(
+        user, rec, m, "duplicate_photos", "running_duplicates")
 
 
 def approximate_monthly_users(ledger: DataFrame, lg_config_k: int = 12, layout: Layout = HABITAT_MAPPER) -> DataFrame:

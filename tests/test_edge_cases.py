@@ -1,16 +1,19 @@
 """Edge cases of the column rules, the CSV dialect and the date join."""
 
+import datetime as dt
 import glob
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from golden import feature_rows
 from imprint.functions.columns import blank_missing, is_photo_token, sha256_hex, split_tokens, thumbnail_url
 from imprint.operators.export import join_dates, regroup, to_export_layout
+from imprint.operators.feed import landing_lag
 from imprint.operators.summary import duplication_summary
 from imprint.sinks.files import write_quoted_csv
-from imprint.sources.tables import ledger_schema
+from imprint.sources.tables import feature_property_names, feature_schema, ledger_schema
 
 
 def one(spark, col, value, dtype="string"):
@@ -132,3 +135,15 @@ def test_import_keeps_the_stored_row_order(spark, scratch):
     assert {r._batch_id for r in imported} == {0}
     both = import_ledger(spark, f"{scratch}/old*").collect()
     assert sorted(r._pos for r in both) == list(range(20))
+
+
+def test_landing_lag_takes_the_least_time_that_exists(spark):
+    landed = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    name = "mosquitohabitatmapperMeasuredAt"
+    rows = feature_rows(spark, [(1, "u", None, None, None)] * 3 + [(2, "u", None, None, None)], landed).collect()
+    # Made-up times: 30 February doesn't exist, the next day's time does.
+    times = ["2024-02-30T10:00:00", "2024-03-01T12:00:00", "2024-03-01T18:00:00", "2024-02-30T10:00:00"]
+    names = feature_property_names()
+    dated = [(r.landed_at, r.type, r.geometry, tuple(t if n == name else r.properties[n] for n in names)) for r, t in zip(rows, times)]
+    got = landing_lag(spark.createDataFrame(dated, feature_schema())).collect()
+    assert [(r.MosquitoHabitatMapperId, r.lag_hours) for r in got] == [("1", 12.0)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from imprint.operators.clusters import join_labels, shared_image_clusters
 from imprint.operators.duplicates import duplicate_photo_rows, with_copies
+from imprint.operators.running import with_running_total
 from imprint.operators.summary import duplication_summary
 from imprint.sources.tables import ledger_schema
 
@@ -86,3 +87,19 @@ def test_one_large_cluster_reaches_many_tasks(spark, skew_conf):
     joined = join_labels(rows, rows.groupBy("label").count())
     per_task = joined.where("label = 'big'").groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.max("count").alias("size")).collect()
     assert len(per_task) > 1 and sum(r.n for r in per_task) == 2000 and {r["size"] for r in per_task} == {2000}
+
+
+def test_running_total_of_one_large_group_spreads_over_tasks(spark):
+    rows = [("big", "null", f"{i:04d}", i % 5) for i in range(3000)] + [(None, "t", "1", 2), (None, "t", "0", 3), ("small", "t", "9", 7)]
+    df = spark.createDataFrame(rows, "g string, m string, id string, n long").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert df.repartitionByRange("g", "m", "id").where("g = 'big'").select(F.spark_partition_id()).distinct().count() > 3
+        got = {(r.g, r.id): r.total for r in with_running_total(df, "g", ["m", "id"], "n", "total").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want, total = {}, 0
+    for g, _, i, n in rows[:3000]:
+        total += n
+        want[g, i] = total
+    assert got == want | {(None, "0"): 3, (None, "1"): 5, ("small", "9"): 7}
