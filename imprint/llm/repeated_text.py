@@ -17,6 +17,13 @@ sorting hashes:
    bytes common to a quarter of the phrase's strings. Highly repetitive text is settled in
    the first step and other text here; what goes on are the ends of repeated passages.
 3. The strings around those ends are compared one by one.
+
+Phrases and strings count as equal if two independent 64-bit hashes agree, so that even a
+corpus of 10 ** 12 phrases has no false match to expect.
+
+One phrase may stand in a large share of all texts. Where a task finds several copies in one
+batch, it knows already that they repeat. One of them is compared with the copies elsewhere; the
+others are dealt out by their place, so no task gets all copies of a phrase.
 """
 
 from __future__ import annotations
@@ -25,14 +32,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from imprint.llm import words
 from imprint.llm.pieces import RAW
-from imprint.llm.stages import small, stored
+from imprint.llm.stages import small_in_bytes, stored
 
 GRAM = 16
 QUARTERS = 4
 BLOCK_BYTES = 2 << 20
+# Base of the second hash, odd like the first, and its inverse.
+CHECK_BASE = 0xD1342543DE82EF95
+CHECK_INVERSE = pow(CHECK_BASE, -1, 1 << 64)
+# Of the copies of a key in one batch: the only one, one that stands for others, and the others.
+SINGLE, LEADER, FOLLOWER = 0, 1, 2
 
 
 def triggers(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +76,27 @@ def key_of(sums: np.ndarray, a: np.ndarray, b: np.ndarray, salt: np.ndarray | in
     return words.mix(words.span_hashes(sums, a, b) + (b - a).astype(np.uint64) * np.uint64(words.BASE) + np.asarray(salt).astype(np.uint64))
 
 
+def check_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums for the second hash."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(RAW[data] * words.powers(CHECK_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def check_of(sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Array:
+    """Second hash of the bytes from a to b."""
+    return pa.array(words.longs(words.mix((sums[b] - sums[a]) * words.powers(CHECK_INVERSE, len(sums))[a])))
+
+
+def roles(keys: np.ndarray) -> np.ndarray:
+    """Each key's role among its copies in the batch."""
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    out = np.empty(len(keys), np.int8)
+    out[order] = np.where(new, np.where(np.append(new[1:], True), SINGLE, LEADER), FOLLOWER)
+    return out
+
+
 def text_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = words.text_bytes(texts)
     return words.prefix_sums(RAW[data]), offsets
@@ -83,7 +117,8 @@ def quarters(trigger: np.ndarray, first: np.ndarray, last: np.ndarray, length: i
 
 
 def phrases(texts: DataFrame, length: int) -> DataFrame:
-    """(phrase, row, start, stop, cores): a phrase's hash, its place, and its quarters' starts and cores."""
+    """(phrase, check, role, row, start, stop, cores): a phrase's hashes and place, and its quarters'
+    starts and cores; followers have no cores."""
 
     def rows(batches):
         for batch in words.text_blocks(batches, BLOCK_BYTES):
@@ -91,33 +126,55 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
             trigger, first, last = triggers(sums, offsets, length)
             text = text_of(offsets, first)
             ids, begin = batch.column("row").to_numpy()[text], offsets[text]
+            phrase, check = words.longs(key_of(sums, first, last + length, trigger - first)), check_of(check_sums(words.text_bytes(batch.column("text"))[0]), first, last + length)
+            role = roles(phrase)
             parts = [(at, a - begin[at], b - begin[at], key_of(sums, x, y, q)) for q, at, a, b, x, y in quarters(trigger, first, last, length)]
             at, a, b, core = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(at, kind="stable")
+            order = order[role[at[order]] != FOLLOWER]
             cores = pa.StructArray.from_arrays([pa.array(words.longs(core[order])), pa.array(a[order]), pa.array(b[order])], ["core", "first", "last"])
-            counts = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(first))))).astype(np.int32)
+            counts = np.concatenate(([0], np.cumsum(np.bincount(at[order], minlength=len(first))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words.longs(key_of(sums, first, last + length, trigger - first))), pa.array(ids), pa.array(first - begin),
-                 pa.array(last - begin + length), pa.ListArray.from_arrays(pa.array(counts), cores)], ["phrase", "row", "start", "stop", "cores"])
+                [pa.array(phrase), check, pa.array(role), pa.array(ids), pa.array(first - begin), pa.array(last - begin + length), pa.ListArray.from_arrays(pa.array(counts), cores)],
+                ["phrase", "check", "role", "row", "start", "stop", "cores"])
 
-    return texts.mapInArrow(rows, "phrase long, row long, start long, stop long, cores array<struct<core: long, first: long, last: long>>")
+    return texts.mapInArrow(rows, "phrase long, check long, role byte, row long, start long, stop long, cores array<struct<core: long, first: long, last: long>>")
+
+
+def core_rows(marked: DataFrame) -> DataFrame:
+    """(core, check, role, row, start, stop) of every core. Equal cores only name what to compare
+    string by string, so they need no second hash."""
+
+    def rows(batches):
+        for batch in batches:
+            lists = batch.column("cores")
+            flat, own = lists.flatten(), np.repeat(batch.column("row").to_numpy(), lists.value_lengths().to_numpy())
+            core = flat.field("core").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(core), pa.array(np.zeros(len(core), np.int64)), pa.array(roles(core)), pa.array(own), flat.field("first"), flat.field("last")],
+                                             ["core", "check", "role", "row", "start", "stop"])
+
+    return marked.select("row", "cores").mapInArrow(rows, "core long, check long, role byte, row long, start long, stop long")
 
 
 def with_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``first`` (of its key) and ``repeated`` (the key has more rows).
+    """``rows`` (key, check, role, row, start, ...) with ``first`` (of its key) and ``repeated`` (the key has more rows).
 
-    A key's rows stream through one task in sorted order; none are held but the last.
+    The leading and single rows of a key stream through one task in sorted order; none are held but the last.
     """
-    schema = rows.schema.add("first", "boolean").add("repeated", "boolean")
+    columns = rows.columns
+    schema = T.StructType([*rows.schema.fields, T.StructField("first", T.BooleanType()), T.StructField("repeated", T.BooleanType())])
 
     def mark(batches):
         held, before = None, None
 
+        def pair(table: pa.Table, i: int):
+            return table.column(key)[i].as_py(), table.column("check")[i].as_py()
+
         def marked(table: pa.Table, following):
-            keys = table.column(key).to_numpy()
-            same = np.append(keys[1:] == keys[:-1], following is not None and keys[-1] == following)
-            as_before = np.concatenate(([before is not None and keys[0] == before], same[:-1]))
-            return table.append_column("first", pa.array(~as_before)).append_column("repeated", pa.array(as_before | same))
+            keys, checks, role = (table.column(c).to_numpy() for c in (key, "check", "role"))
+            same = np.append((keys[1:] == keys[:-1]) & (checks[1:] == checks[:-1]), following is not None and pair(table, -1) == following)
+            as_before = np.concatenate(([before is not None and pair(table, 0) == before], same[:-1]))
+            return table.append_column("first", pa.array(~as_before & (role != FOLLOWER))).append_column("repeated", pa.array(as_before | same | (role != SINGLE)))
 
         for batch in batches:
             if not batch.num_rows:
@@ -126,22 +183,24 @@ def with_repeats(rows: DataFrame, key: str) -> DataFrame:
             if held is not None:
                 table = pa.concat_tables([held, table]).combine_chunks()
             if len(table) > 1:
-                last = table.column(key)[-1].as_py()
-                yield from marked(table.slice(0, len(table) - 1), last).combine_chunks().to_batches()
-                before = table.column(key)[-2].as_py()
+                yield from marked(table.slice(0, len(table) - 1), pair(table, -1)).combine_chunks().to_batches()
+                before = pair(table, -2)
             held = table.slice(len(table) - 1)
         if held is not None:
             yield from marked(held, None).combine_chunks().to_batches()
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(mark, schema)
+    follows = F.col("role") == FOLLOWER
+    dealt = rows.withColumn("_deal", F.when(follows, F.xxhash64("row", "start")).otherwise(F.col(key))).withColumn("_last", follows)
+    return dealt.repartition("_deal").sortWithinPartitions("_last", key, "check").select(*columns).mapInArrow(mark, schema)
 
 
 def single_strings(texts: DataFrame, length: int) -> DataFrame:
-    """(string, row, start) of every string whose start is in the row's ``ranges``."""
+    """(string, check, role, row, start) of every string whose start is in the row's ``ranges``."""
 
     def rows(batches):
         for batch in words.text_blocks(batches, BLOCK_BYTES):
             sums, offsets = text_sums(batch.column("text"))
+            checks = check_sums(words.text_bytes(batch.column("text"))[0])
             lists = batch.column("ranges")
             text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
             first, last = (lists.flatten().field(c).to_numpy() for c in ("first", "last"))
@@ -151,20 +210,20 @@ def single_strings(texts: DataFrame, length: int) -> DataFrame:
                 own = np.repeat(group, count[group])
                 start = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(count[group]) - count[group], count[group])
                 at = start + offsets[text[own]]
-                yield pa.RecordBatch.from_arrays([pa.array(words.longs(key_of(sums, at, at + length, 0))), pa.array(batch.column("row").to_numpy()[text[own]]), pa.array(start)],
-                                                 ["string", "row", "start"])
+                string = words.longs(key_of(sums, at, at + length, 0))
+                yield pa.RecordBatch.from_arrays([pa.array(string), check_of(checks, at, at + length), pa.array(roles(string)), pa.array(batch.column("row").to_numpy()[text[own]]), pa.array(start)],
+                                                 ["string", "check", "role", "row", "start"])
 
-    return texts.mapInArrow(rows, "string long, row long, start long")
+    return texts.mapInArrow(rows, "string long, check long, role byte, row long, start long")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(row, start, stop) of bytes covered by repeated strings, from texts (row, text)."""
     marked = stored(with_repeats(phrases(texts, length), "phrase").where("first or repeated"), "phrases")
     whole = marked.where("repeated").select("row", "start", "stop")
-    cores = marked.where("first").select("row", F.explode("cores").alias("c")).select("c.core", "row", "c.first", "c.last")
-    ends = with_repeats(cores.toDF("core", "row", "from", "to"), "core").where("repeated").select("row", F.struct(F.col("from").alias("first"), F.col("to").alias("last")).alias("range"))
+    ends = with_repeats(core_rows(marked.where("first")), "core").where("repeated").select("row", F.struct(F.col("start").alias("first"), F.col("stop").alias("last")).alias("range"))
     open_rows = stored(ends.groupBy("row").agg(F.sort_array(F.collect_set("range")).alias("ranges")), "ends").withColumnRenamed("row", "open_row")
-    strings = single_strings(texts.join(small(open_rows, 200_000), F.col("row") == F.col("open_row")).select("row", "text", "ranges"), length)
+    strings = single_strings(texts.join(small_in_bytes(open_rows), F.col("row") == F.col("open_row")).select("row", "text", "ranges"), length)
     single = with_repeats(strings, "string").where("repeated").select("row", "start", (F.col("start") + length).alias("stop"))
     return whole.union(single)
 
@@ -205,5 +264,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True))],
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    cut = texts.select(F.col("id").cast("long").alias("id"), "row", "text").join(small(spans, 200_000), F.col("row") == F.col("cut_row"), "left").select("id", "text", "spans")
+    cut = texts.select(F.col("id").cast("long").alias("id"), "row", "text").join(small_in_bytes(spans), F.col("row") == F.col("cut_row"), "left").select("id", "text", "spans")
     return cut.mapInArrow(rows, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

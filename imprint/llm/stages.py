@@ -28,6 +28,13 @@ def small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def small_in_bytes(df: DataFrame, limit: int = 32 << 20) -> DataFrame:
+    """``df``, marked for broadcast if its stored files hold at most ``limit`` bytes. For
+    stored tables whose rows hold lists of any length."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= limit else df
+
+
 def without(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` less the rows whose id is in the one column of ``ids``. Columns and their
     order stay, and so do rows with a null id."""
