@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from imprint.llm import words
 from imprint.llm.components import components, star_links
-from imprint.llm.stages import small, stored, without
+from imprint.llm.stages import small, small_in_bytes, stored, without
 from imprint.operators.duplicates import hot_key_rows, hot_keys, join_by_key
 
 SHORT = 64  # sets below this size find candidates by runs of hashes
@@ -115,17 +115,17 @@ def node_of(shingles: np.ndarray) -> np.uint64:
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, node); empty sets get a null node."""
+    """(source, doc_id, n_shingles, node); empty sets get a null node."""
 
     def rows(batches):
         for batch in words.text_blocks(batches):
             sets = shingle_sets(batch.column("text"), width)
             sizes = np.array([len(s) for s in sets], np.int64)
             nodes = np.array([node_of(s) for s in sets], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(words.longs(nodes), mask=sizes == 0)],
-                                             ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column("source"), batch.column("doc_id"), pa.array(sizes), pa.array(words.longs(nodes), mask=sizes == 0)],
+                                             ["source", "doc_id", "n_shingles", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, node long")
+    return docs.select("source", "doc_id", "text").mapInArrow(rows, "source long, doc_id long, n_shingles long, node long")
 
 
 def keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -288,22 +288,27 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     part, and a group of null ids alone has a null component_id. Other columns are
     ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
+        .withColumn("source", F.xxhash64("doc_id", "text"))
     found = stored(sketch(texts, width), "sketch")
     links = stored(star_links(keyed_nodes(texts, width, percent), "key", "node"), "links")
     cells = links.select("a", F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.collect_set("a").alias("cells"))
-    classes = stored(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
-    chosen = stored(cells.join(classes, "node").select("node", "cells", F.col("first").alias("doc_id")), "chosen")
+    classes = stored(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("source").alias("source"), F.count(F.lit(1)).alias("copies")), "classes")
+    chosen = stored(cells.join(classes, "node").select("node", "cells", "source"), "chosen")
 
     def sets(batches):
         for batch in words.text_blocks(batches):
             found = shingle_sets(batch.column("text"), width)
-            sizes = np.array([len(s) for s in found], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("cells"), batch.column("node"), pa.array(sizes), words.long_lists(words.longs(np.concatenate(found)), sizes)],
-                ["cells", "node", "n", "shingles"])
-
-    candidates = stored(texts.join(small(chosen), "doc_id").select("cells", "node", "text").mapInArrow(
+            # A row whose source has the same hash by chance shows another set.
+            own = [i for i, node in enumerate(batch.column("node").to_numpy().view(np.uint64)) if node_of(found[i]) == node]
+            if own:
+                batch, found = batch.take(pa.array(own)), [found[i] for i in own]
+                sizes = np.array([len(s) for s in found], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("cells"), batch.column("node"), pa.array(sizes), words.long_lists(words.longs(np.concatenate(found)), sizes)],
+                    ["cells", "node", "n", "shingles"])
+
+    candidates = stored(texts.join(small_in_bytes(chosen), "source").select("cells", "node", "text").mapInArrow(
         sets, "cells array<long>, node long, n long, shingles array<long>"), "sets").withColumn("group", F.explode("cells")).drop("cells")
     roots = stored(components(verified_links(candidates, percent, block_shingles)), "roots")
     least = roots.join(classes, "node").groupBy("root").agg(F.min("first").alias("component_id"))
@@ -315,6 +320,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each group of similar texts: that with the least id."""
+    """The documents with one of each group of similar texts: that with the least id.
+
+    Null, empty and blank texts stay, and so do rows with a null id. Rows that share an id stay
+    or go together.
+    """
     groups = similar_groups(docs, width, percent, id_col, text_col)
     return without(docs, groups.where(F.col(id_col) > F.col("component_id")).select(id_col), id_col)

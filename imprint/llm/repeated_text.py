@@ -190,8 +190,8 @@ def with_repeats(rows: DataFrame, key: str) -> DataFrame:
             yield from marked(held, None).combine_chunks().to_batches()
 
     follows = F.col("role") == FOLLOWER
-    dealt = rows.withColumn("_deal", F.when(follows, F.xxhash64("row", "start")).otherwise(F.col(key))).withColumn("_last", follows)
-    return dealt.repartition("_deal").sortWithinPartitions("_last", key, "check").select(*columns).mapInArrow(mark, schema)
+    dealt = rows.repartition(F.when(follows, F.xxhash64("row", "start")).otherwise(F.col(key)))
+    return dealt.sortWithinPartitions(follows, key, "check").select(*columns).mapInArrow(mark, schema)
 
 
 def single_strings(texts: DataFrame, length: int) -> DataFrame:

@@ -78,6 +78,15 @@ def test_similar_groups_match_brute_force(spark, width, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(rows, width, percent)
 
 
+def test_similar_texts_are_linked_whatever_their_ids(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, base), (1, other), (2, other + " end"), (3, base + " end"), (None, base + " stop"), (7, "alone here"), (None, "nobody else")]
+    got = jaccard_join.similar_groups(docs_of(spark, rows), 4, 85).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [
+        ("1", "1"), ("1", "1"), ("2", "1"), ("3", "1"), ("7", "7"), ("None", "1"), ("None", "None")]
+
+
 def test_one_of_each_similar_group_stays(spark):
     rows = edited_texts(1)
     kept = jaccard_join.drop_similar(docs_of(spark, rows))
