@@ -7,15 +7,16 @@ separators, what stands before and after), and picks the boundaries and types of
 spans in a stretch together by dynamic programming. Spans have a bounded number of
 parts, so the time is linear in the text.
 
-The field is trained on texts from the corpus. Their base spans are the labels; some of
-them are rewritten into the variants that the patterns miss.
+The field is trained on a bounded sample of texts from the corpus, by the likelihood of
+their labels. The labels are the base spans; some of these are rewritten into variants
+that the patterns miss.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
-from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,7 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def stretches(text: str, most: int = 1 << 30) -> list[tuple[int, int]]:
+def stretches(text: str) -> list[tuple[int, int]]:
     """Where personal data may stand: the surroundings of digits and at-signs, cut at
     spaces unless digits go on behind them. Surroundings with only spaces and marks
     between them are one stretch, however long, so no written number is split."""
@@ -99,8 +100,6 @@ def stretches(text: str, most: int = 1 << 30) -> list[tuple[int, int]]:
             out[-1][1] = b
         else:
             out.append([max(a, out[-1][1]) if out else a, b])
-        if len(out) > most:
-            break
     return [(a, b) for a, b in out]
 
 
@@ -120,22 +119,32 @@ def features(text: str, start: int, end: int) -> list[str]:
 Weights = dict[tuple[int, str], float]
 
 
-def decode(weights: Weights, text: str, start: int, end: int) -> list[Span]:
-    """The best segmentation of a stretch into spans and parts outside of any."""
+def edges_of(text: str, start: int, end: int) -> array:
+    """Where the parts of a stretch begin and end; spans begin and end there too."""
     cuts = array("q", [start])
     cuts.extend(m.end() for m in PARTS.finditer(text, start, end))
+    return cuts
+
+
+def span_starts(text: str, cuts: array, j: int) -> list[int]:
+    """The edges at which a span that ends at edge ``j`` may begin."""
+    if text[cuts[j] - 1].isspace():
+        return []
+    return [i for i in range(max(0, j - MOST_PARTS), j) if cuts[j] - cuts[i] >= 6 and not text[cuts[i]].isspace()]
+
+
+def decode(weights: Weights, text: str, start: int, end: int) -> list[Span]:
+    """The likeliest segmentation of a stretch into spans and parts outside of any."""
+    cuts = edges_of(text, start, end)
     best, steps, kinds = array("d", [0.0]), array("b", [0]), array("b", [-1])  # a stretch can be a whole long text
     for j in range(1, len(cuts)):
         top = (best[j - 1], j - 1, -1)
-        if not text[cuts[j] - 1].isspace():
-            for i in range(max(0, j - MOST_PARTS), j):
-                if text[cuts[i]].isspace() or cuts[j] - cuts[i] < 6:
-                    continue
-                seen = features(text, cuts[i], cuts[j])
-                for kind in range(len(KINDS)):
-                    score = best[i] + sum(weights.get((kind, f), 0.0) for f in seen)
-                    if score > top[0] + 1e-9:
-                        top = (score, i, kind)
+        for i in span_starts(text, cuts, j):
+            seen = features(text, cuts[i], cuts[j])
+            for kind in range(len(KINDS)):
+                score = best[i] + sum(weights.get((kind, f), 0.0) for f in seen)
+                if score > top[0] + 1e-9:
+                    top = (score, i, kind)
         best.append(top[0])
         steps.append(j - top[1])
         kinds.append(top[2])
@@ -148,58 +157,134 @@ def decode(weights: Weights, text: str, start: int, end: int) -> list[Span]:
     return out[::-1]
 
 
+class Lattice(NamedTuple):
+    """All spans that a stretch may hold: for each edge the range of spans ending there,
+    and for each span its first edge, its features' numbers and the kind it truly has (or -1)."""
+
+    ends: list[int]
+    starts: list[int]
+    seen: np.ndarray
+    truth: np.ndarray
+
+
+def lattice(text: str, start: int, end: int, gold: list[Span], numbers: dict[str, int]) -> Lattice | None:
+    """The lattice of a stretch, or None if a true span isn't among its spans."""
+    cuts, true_kind = edges_of(text, start, end), {(s.start, s.end): s.kind for s in gold}
+    ends, starts, seen, truth = [0, 0], [], [], []
+    for j in range(1, len(cuts)):
+        for i in span_starts(text, cuts, j):
+            starts.append(i)
+            seen.append([numbers.setdefault(f, len(numbers)) for f in features(text, cuts[i], cuts[j])])
+            truth.append(true_kind.get((cuts[i], cuts[j]), -1))
+        ends.append(len(starts))
+    truth = np.array(truth, np.int64)
+    return Lattice(ends, starts, np.array(seen, np.int64), truth) if (truth >= 0).sum() == len(gold) else None
+
+
+def likelihood(spans: Lattice, scores: np.ndarray) -> tuple[float, np.ndarray]:
+    """(log of the summed weight of all segmentations, chance of every span and kind).
+
+    The sums run forward over the edges; going back, each edge hands its chance on to the
+    spans that end there and to the part before it.
+    """
+    top = scores.max(axis=1, initial=0.0)
+    span = (top + np.log(np.exp(scores - top[:, None]).sum(axis=1))).tolist()
+    total = [0.0]
+    for j in range(1, len(spans.ends) - 1):
+        terms = [total[j - 1], *(total[spans.starts[c]] + span[c] for c in range(spans.ends[j], spans.ends[j + 1]))]
+        most = max(terms)
+        total.append(most + math.log(sum(math.exp(t - most) for t in terms)))
+    reach, chance = [0.0] * (len(total) - 1) + [1.0], np.zeros(len(span))
+    for j in range(len(total) - 1, 0, -1):
+        reach[j - 1] += reach[j] * math.exp(total[j - 1] - total[j])
+        for c in range(spans.ends[j], spans.ends[j + 1]):
+            chance[c] = reach[j] * math.exp(total[spans.starts[c]] + span[c] - total[j])
+            reach[spans.starts[c]] += chance[c]
+    return total[-1], chance[:, None] * np.exp(scores - np.array(span)[:, None])
+
+
+def variant(kind: int, written: str, rng: np.random.Generator) -> str:
+    """Personal data as people also write it: phone numbers without their country code, card
+    numbers with dots, mail addresses with accented domains."""
+    if kind == 0:
+        name, domain = written.split("@")
+        return f"{name}@{re.sub('[aou]', lambda m: 'äöü'['aou'.index(m[0])], domain, count=1)}"
+    if kind == 2:
+        return ".".join(re.findall("[0-9]{1,4}", digits_of(written)))
+    if kind == 3:
+        national = re.sub(r"^\+[0-9]{1,3}[ .-]*", "", written)
+        if len(digits_of(national)) >= 9:
+            return national if rng.random() < 0.5 else re.sub(r"[ ().-]+", "-", national).strip("-")
+    return written
+
+
 def variants(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
-    """The text with some phone numbers written without their country code."""
-    out, at, moved = [], 0, []
+    """The text with about half of its spans written in another way."""
+    out, at, length, moved = [], 0, 0, []
     for s in spans:
-        out.append(text[at : s.start])
-        start, written = sum(map(len, out)), text[s.start : s.end]
-        if s.kind == 3 and rng.random() < 0.5:
-            national = re.sub(r"^\+[0-9]{1,3}[ .-]*", "", written)
-            if len(digits_of(national)) >= 9:
-                written = national if rng.random() < 0.5 else re.sub(r"[ ().-]+", "-", national).strip("-")
-        out.append(written)
-        moved.append(Span(start, s.kind, start + len(written)))
+        written = text[s.start : s.end]
+        if rng.random() < 0.5:
+            written = variant(s.kind, written, rng)
+        out += [text[at : s.start], written]
+        length += s.start - at + len(written)
+        moved.append(Span(length - len(written), s.kind, length))
         at = s.end
     return "".join([*out, text[at:]]), moved
 
 
-def fit(texts: list[str], epochs: int = 4, most: int = 3000) -> Weights:
-    """Averaged structured perceptron over about ``most`` stretches of the texts, or fewer long ones."""
+def fit(texts: list[str], most: int = 3_000, epochs: int = 5, rate: float = 0.3, decay: float = 1e-3) -> Weights:
+    """Raise the likelihood of the labels in at most ``most`` stretches, drawn at random from
+    all texts, and in about 120 characters for each of these; long stretches count for more."""
     rng = np.random.default_rng(5)
-    examples = []
+    drawn = []
     for text in texts:
         spans = base_spans(text)
         spans = [s for i, s in enumerate(spans) if all(s.start >= t.end or t.start >= s.end for t in spans[:i])]
         text, spans = variants(text, spans, rng)
-        examples += [(text[max(0, a - 1) : b + 1], a - max(0, a - 1), b - max(0, a - 1), [Span(s.start - max(0, a - 1), s.kind, s.end - max(0, a - 1)) for s in spans if a <= s.start and s.end <= b])
-                     for a, b in stretches(text, 50)]
-        if len(examples) > most or sum(b - a for _, a, b, _ in examples) > 3 * AROUND * most:
+        drawn += [(text, a, b, [s for s in spans if a <= s.start and s.end <= b]) for a, b in stretches(text)]
+    numbers, examples, room = {}, [], 3 * AROUND * most
+    for i in rng.permutation(len(drawn))[:most]:
+        room -= drawn[i][2] - drawn[i][1]
+        if room < 0:
             break
-    weights, total, step = defaultdict(float), defaultdict(float), 1
-    for kind in range(len(KINDS)):
-        weights[kind, "bias"] = total[kind, "bias"] = -1.0
+        spans = lattice(*drawn[i], numbers)
+        if spans is not None and spans.starts:
+            examples.append(spans)
+    weights, squares = np.zeros((len(numbers), len(KINDS))), np.full((len(numbers), len(KINDS)), 1e-2)
     for _ in range(epochs):
         for i in rng.permutation(len(examples)):
-            text, a, b, gold = examples[i]
-            guess = decode(weights, text, a, b)
-            for spans, sign in ((set(gold) - set(guess), 1.0), (set(guess) - set(gold), -1.0)):
-                for s in spans:
-                    for f in features(text, s.start, s.end):
-                        weights[s.kind, f] += sign
-                        total[s.kind, f] += sign * step
-            step += 1
-    return {k: w - total[k] / step for k, w in weights.items() if k[1] != "bias"} | {(k, "bias"): weights[k, "bias"] for k in range(len(KINDS))}
-
-
-def train(docs: DataFrame, sample_rows: int = 2_000, text_col: str = "text") -> Weights:
-    """Train on at most ``sample_rows`` texts with digits or at-signs, shortened to 2,000
-    characters from the first of these; all texts are searched later, whole."""
+            spans = examples[i]
+            _, chance = likelihood(spans, weights[spans.seen].sum(axis=1))
+            true = np.flatnonzero(spans.truth >= 0)
+            missing = -chance
+            missing[true, spans.truth[true]] += 1
+            used, place = np.unique(spans.seen, return_inverse=True)
+            slope = np.zeros((len(used), len(KINDS)))
+            np.add.at(slope, place.reshape(spans.seen.shape), missing[:, None, :])
+            slope -= decay * weights[used]
+            squares[used] += slope**2
+            weights[used] += rate * slope / np.sqrt(squares[used])
+    return {(kind, f): float(weights[n, kind]) for f, n in numbers.items() for kind in range(len(KINDS))}
+
+
+def train(docs: DataFrame, sample_rows: int = 2_000, sample_chars: int = 2_000, sample_stretches: int = 3_000,
+          text_col: str = "text") -> Weights:
+    """Train on a sample; all texts are searched later, whole.
+
+    The sample holds at most ``sample_rows`` different texts with digits or at-signs, those
+    of the least hashes. Each is shortened to ``sample_chars`` characters around the first
+    of these. At most ``sample_stretches`` stretches of them are learned from.
+    """
     text = F.col(text_col)
     first = F.regexp_instr(text, F.lit("[0-9@]"))
-    chosen = docs.where(text.rlike("[0-9@]")).select(F.substr(text, F.greatest(first - 200, F.lit(1)), F.lit(2000)).alias("text"))
-    sample = stored(chosen.orderBy(F.xxhash64("text"), "text").limit(sample_rows), "sample")
-    return fit([r["text"] for r in sample.collect()])
+    chosen = docs.where(text.rlike("[0-9@]")).select(F.substr(text, F.greatest(first - 200, F.lit(1)), F.lit(sample_chars)).alias("text")) \
+        .withColumn("_hash", F.xxhash64("text"))
+    # Hashes are spread evenly, so about twice the sample lies below this bound, and only that is moved.
+    different = chosen.agg(F.approx_count_distinct("_hash")).first()[0]
+    share = min(1.0, 2 * sample_rows / max(different, 1))
+    low = chosen.where(F.col("_hash") <= min(int(share * 2**64) - 2**63, 2**63 - 1)).distinct()
+    sample = stored(low.orderBy("_hash", "text").limit(sample_rows), "sample")
+    return fit([r["text"] for r in sample.orderBy("_hash", "text").collect()], sample_stretches)
 
 
 def find_personal_data(docs: DataFrame, weights: Weights, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -105,3 +105,48 @@ def test_random_field_keeps_numbers_of_long_lists_whole():
         found = [s for a, b in personal_data.stretches(text) for s in personal_data.decode(weights, text, a, b)]
         step = len(number + between)
         assert found == [(i * step, 3, i * step + len(number)) for i in range(300)]
+
+
+def segmentations(text, cuts, j):
+    """Every way to divide the parts up to an edge into spans and parts outside of any."""
+    if j == 0:
+        yield []
+        return
+    for rest in segmentations(text, cuts, j - 1):
+        yield rest
+    for i in personal_data.span_starts(text, cuts, j):
+        for rest in segmentations(text, cuts, i):
+            for kind in range(4):
+                yield [*rest, personal_data.Span(cuts[i], kind, cuts[j])]
+
+
+def test_random_field_equals_full_enumeration():
+    """The texts and weights are made up."""
+    rng = random.Random(7)
+    for text in ("0171 2345678", "a@b.example, 12", "10.0.0.1 4111.11", "call 555-1234-99", " 12  34 ", "x"):
+        numbers = {}
+        spans = personal_data.lattice(text, 0, len(text), [], numbers)
+        weights = {(kind, f): rng.uniform(-1, 1) for f in numbers for kind in range(4)}
+        cuts = personal_data.edges_of(text, 0, len(text))
+        value = lambda found: sum(weights[s.kind, f] for s in found for f in personal_data.features(text, s.start, s.end))
+        every = [(value(found), found) for found in segmentations(text, cuts, len(cuts) - 1)]
+        assert personal_data.decode(weights, text, 0, len(text)) == max(every, key=lambda e: e[0])[1]
+        if not spans.starts:
+            assert len(every) == 1
+            continue
+        table = np.array([[weights[kind, f] for kind in range(4)] for f in numbers])
+        total, chance = personal_data.likelihood(spans, table[spans.seen].sum(axis=1))
+        share = np.exp([v for v, _ in every])
+        assert np.isclose(total, np.log(share.sum()))
+        at = {(cuts[i], cuts[j]): c for j in range(1, len(cuts)) for c in range(spans.ends[j], spans.ends[j + 1]) for i in [spans.starts[c]]}
+        want = np.zeros_like(chance)
+        for weight, (_, found) in zip(share / share.sum(), every):
+            for s in found:
+                want[at[s.start, s.end], s.kind] += weight
+        assert np.allclose(chance, want)
+
+
+def test_random_field_without_texts(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, base string")
+    weights = personal_data.train(docs)
+    assert weights == {} and personal_data.find_personal_data(docs, weights).count() == 0
