@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, places, profiles, summary
+from imprint.operators import clusters, duplicates, export, feed, integrity, ledger, places, profiles, reuse, summary
 from imprint.plans.jobs import (
     fetch_thumbnails,
     merge_export,
@@ -30,6 +30,7 @@ from imprint.streaming.alerts import repeat_alerts_stream as _alerts_stream
 from imprint.streaming.current import current_observations_stream as _current_stream
 from imprint.streaming.export import deduplicated_export_stream as _export_stream
 from imprint.streaming.ledger import ledger_refresh_stream as _refresh_stream
+from imprint.streaming.retries import fetch_retry_stream as _retry_stream
 from imprint.streaming.summary import duplication_summary_stream as _summary_stream
 
 
@@ -109,6 +110,18 @@ def shared_image_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.shared_image_clusters(Tables(spark, folder).ledger)
 
 
+def conflicting_identifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Images that observations identify as different mosquitoes, for experts to settle."""
+    t = Tables(spark, folder)
+    return reuse.conflicting_identifications(t.ledger, t.host)
+
+
+def resubmitted_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations that only repeat the pictures of one earlier observation."""
+    t = Tables(spark, folder)
+    return reuse.resubmitted_observations(t.ledger, t.host)
+
+
 # Which rows repeat an image.
 
 def duplicate_photo_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,6 +390,13 @@ def ledger_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh_stream(spark, _glob(folder, "habitat_features"), store, t.host, work, f"{work}/checkpoint")
 
 
+def fetch_retry_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for new thumbnails as landings arrive, with longer waits after each failure."""
+    t = Tables(spark, folder)
+    work = new_work_dir(spark, "fetch_retry_stream")
+    return _retry_stream(spark, _glob(folder, "habitat_features"), t.ledger, t.host, work, f"{work}/checkpoint")
+
+
 def duplication_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "duplication_summary_stream")
     return _summary_stream(spark, _glob(folder, "photo_ledger"), work, f"{work}/checkpoint")
