@@ -29,6 +29,7 @@ from imprint.sources.tables import Tables, table_path
 from imprint.streaming.alerts import repeat_alerts_stream as _alerts_stream
 from imprint.streaming.current import current_observations_stream as _current_stream
 from imprint.streaming.export import deduplicated_export_stream as _export_stream
+from imprint.streaming.history import observation_history_stream as _history_stream
 from imprint.streaming.ledger import ledger_refresh_stream as _refresh_stream
 from imprint.streaming.retries import fetch_retry_stream as _retry_stream
 from imprint.streaming.summary import duplication_summary_stream as _summary_stream
@@ -383,6 +384,12 @@ def current_observations_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _current_stream(spark, _glob(folder, "habitat_features"), f"{work}/table", f"{work}/checkpoint")
 
 
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed version of each observation with the time it was valid."""
+    work = new_work_dir(spark, "observation_history")
+    return _history_stream(spark, _glob(folder, "habitat_features"), work, f"{work}/checkpoint")
+
+
 def ledger_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     work = new_work_dir(spark, "ledger_refresh_stream")
