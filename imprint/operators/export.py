@@ -22,6 +22,7 @@ from imprint.operators.duplicates import (
     with_copies,
     with_duplication_counts,
 )
+from imprint.operators.joins import by_shuffle
 
 
 def regroup(rows: DataFrame, layout: Layout = HABITAT_MAPPER, list_filter: Column | None = None,
@@ -99,7 +100,7 @@ def join_dates(records: DataFrame, lookup: DataFrame, layout: Layout = HABITAT_M
     shared = (set(records.columns) & set(lookup.columns)) - {layout.record_id}
     if shared:
         raise ValueError(f"columns on both sides of the date join: {sorted(shared)}")
-    return records.join(lookup, layout.record_id, "inner")
+    return records.join(by_shuffle(lookup), layout.record_id, "inner")
 
 
 def to_export_layout(records: DataFrame, layout: Layout = HABITAT_MAPPER, also: tuple[str, ...] = ()) -> DataFrame:
@@ -164,7 +165,7 @@ def export_of_records(ledger: DataFrame, results: DataFrame, records: DataFrame,
     is still judged over the whole ledger."""
     counts = hash_copies(ledger, layout)
     singles = counts.where(F.col(COPIES) == 1).select(layout.hash_col)
-    rows = join_hash_counts(ledger.join(records, layout.record_id, "left_semi"), singles, counts, "left_semi", layout)
+    rows = join_hash_counts(ledger.join(by_shuffle(records), layout.record_id, "left_semi"), singles, counts, "left_semi", layout)
     return export_from_rows(rows, results, layout)
 
 
@@ -192,7 +193,7 @@ def export_changes(ledger: DataFrame, results: DataFrame, layout: Layout = HABIT
     counts = ledger.groupBy(h).agg(F.count(F.lit(1)).alias(COPIES), F.count_if(earlier).alias("_copies_before"))
     repeated = counts.where(F.col(COPIES) > F.col("_copies_before")).select(h)
     touched = join_hash_counts(ledger.select(h, rec), repeated, counts, "left_semi", layout).select(rec).distinct()
-    rows = join_hash_counts(ledger.join(touched, rec, "left_semi"), counts, counts, "inner", layout)
+    rows = join_hash_counts(ledger.join(by_shuffle(touched), rec, "left_semi"), counts, counts, "inner", layout)
     before = export_from_rows(rows.where(earlier & (F.col("_copies_before") == 1)), results, layout)
     after = export_from_rows(rows.where(F.col(COPIES) == 1), results, layout)
     tagged = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
@@ -218,8 +219,8 @@ def apply_export_changes(published: DataFrame, after: DataFrame, changes: DataFr
     added ids inserted, removed ids deleted, other rows untouched."""
     key = layout.export_prefix + layout.record_id
     touched = changes.select(key)
-    kept = published.join(touched, key, "left_anti").select(*published.columns)
-    fresh = after.join(changes.where(F.col("change") != "removed").select(key), key, "left_semi")
+    kept = published.join(by_shuffle(touched), key, "left_anti").select(*published.columns)
+    fresh = after.join(by_shuffle(changes.where(F.col("change") != "removed").select(key)), key, "left_semi")
     return kept.unionByName(fresh.select(*published.columns))
 
 
@@ -251,7 +252,7 @@ def keep_all_observations(current_ids: DataFrame, ledger: DataFrame, layout: Lay
         rec, *layout.list_columns, F.col("photos").alias("unique_photos")
     )
     ids = current_ids.select(rec).distinct()
-    joined = ids.join(unique_lists, rec, "left")
+    joined = ids.join(by_shuffle(unique_lists), rec, "left")
     return joined.select(
         rec, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in layout.list_columns],
         F.coalesce(F.col("unique_photos"), F.lit(0).cast("long")).alias("unique_photos"),
