@@ -233,7 +233,8 @@ def export_loss_audit(ledger: DataFrame, results: DataFrame, layout: Layout = HA
         F.count(F.lit(1)).alias("photos"), F.count_if(F.col(COPIES) > 1).alias("duplicate_photos")
     )
     exported = deduplicated_export(ledger, results, layout).select(F.col(key).alias(rec))
-    missing = per_record.join(exported, rec, "left_anti")
+    # As an anti join it would be moved before the counts, and the export built twice.
+    missing = per_record.join(by_shuffle(exported.withColumn("_exported", F.lit(True))), rec, "left").where("_exported IS NULL")
     dated = date_lookup(results, layout).select(rec).withColumn("_dated", F.lit(True))
     dated = dated.groupBy(rec).agg(F.any_value("_dated").alias("_dated"))
     reason = (
@@ -241,7 +242,7 @@ def export_loss_audit(ledger: DataFrame, results: DataFrame, layout: Layout = HA
         .when(F.col("_dated").isNull(), F.lit("no_date_row"))
         .otherwise(F.lit("no_coordinates"))
     )
-    return missing.join(dated, rec, "left").select(rec, reason.alias("reason"), "photos", "duplicate_photos")
+    return missing.join(by_shuffle(dated), rec, "left").select(rec, reason.alias("reason"), "photos", "duplicate_photos")
 
 
 def keep_all_observations(current_ids: DataFrame, ledger: DataFrame, layout: Layout = HABITAT_MAPPER) -> DataFrame:

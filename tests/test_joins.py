@@ -13,7 +13,7 @@ def broadcasts(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
 
 
-@pytest.mark.parametrize("name", ["export_changes"])
+@pytest.mark.parametrize("name", ["export_changes", "export_loss_audit"])
 def test_estimated_sizes_decide_no_broadcast(spark, scratch, name):
     spark.createDataFrame([], ledger_schema()).write.parquet(f"{scratch}/ledger")
     results_rows(spark).write.parquet(f"{scratch}/results")
