@@ -106,14 +106,26 @@ def scored(a: Rows, b: Rows, least: np.ndarray, most: np.ndarray, same: bool) ->
 
 
 class Best:
-    """The ``most`` best rows of every slot so far: higher scores first, then smaller ids."""
+    """The ``most`` best rows of every slot so far: higher scores first, then smaller ids.
+
+    New rows wait until there are as many as those held, so that sorting costs little per row.
+    """
 
     def __init__(self, slots: int, most: int):
         self.most, self.to_beat = most, np.full(slots, -np.inf)
         self.found = [np.zeros(0, t) for t in (np.int64, float, np.int64, np.int64)]
+        self.waiting, self.rows_waiting = [], 0
 
     def add(self, slot: np.ndarray, score: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-        slot, score, ids, rows = (np.concatenate(x) for x in zip(self.found, (slot, score, ids, rows), strict=True))
+        if len(slot):
+            self.waiting.append((slot, score, ids, rows))
+        self.rows_waiting += len(slot)
+        if self.rows_waiting > max(PAIRS, len(self.found[0])):
+            self.merge()
+
+    def merge(self) -> None:
+        slot, score, ids, rows = (np.concatenate(x) for x in zip(self.found, *self.waiting, strict=True))
+        self.waiting, self.rows_waiting = [], 0
         order = np.lexsort((rows, ids, -score, slot))
         starts = np.flatnonzero(np.append(True, np.diff(slot[order]) != 0)) if len(order) else order
         rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
@@ -153,6 +165,7 @@ def best_rows(vectors: DataFrame, anchors: Rows, most: int, bands: tuple[np.ndar
             for s in range(width):
                 fits = (score >= need[i, s]) & (score <= high[i, s])
                 best.add(i[fits] * width + s, score[fits], b.id[j[fits]], b.row[j[fits]])
+        best.merge()
         yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in best.found], ["slot", "score", "id", "row"])
 
     order = Window.partitionBy("slot").orderBy(F.desc("score"), "id", "row")

@@ -90,3 +90,18 @@ def test_empty_tables(spark):
     assert vector_codes.compress(none).collect() == [] == hard_negatives.mine(none, F.lit(True)).collect()
     only_bad = spark.createDataFrame(made_up(1, 0)[1][:5], SCHEMA)
     assert vector_codes.compress(only_bad).collect() == [] == hard_negatives.mine(only_bad, F.lit(True)).collect()
+
+
+def test_best_rows_are_not_sorted_again_for_every_few(monkeypatch):
+    from imprint.llm.hard_negatives import Best
+    best, rng, merges = Best(2000, 3), np.random.default_rng(1), []
+    merge = best.merge
+    monkeypatch.setattr(best, "merge", lambda: (merges.append(1), merge()))
+    slot, score = rng.integers(0, 2000, 200_000), rng.integers(0, 50, 200_000).astype(float)
+    ids = np.arange(200_000)
+    for a in range(0, 200_000, 100):
+        best.add(*(x[a : a + 100] for x in (slot, score, ids, ids)))
+    best.merge()
+    order = np.lexsort((ids, -score, slot))
+    want = [i for s in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1) for i in s[:3]]
+    assert best.found[2].tolist() == want and len(merges) < 10
