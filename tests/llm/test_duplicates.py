@@ -5,6 +5,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from imprint.llm import decontaminate, exact_dedup, jaccard_join, repeated_text
@@ -71,6 +72,17 @@ def edited_texts(seed):
     return [*rows, (900, None), (901, ""), (902, " \t")]
 
 
+def reachable(n, pairs):
+    """For each of n nodes, all that links reach from it, itself included."""
+    groups = [{i} for i in range(n)]
+    for a, b in pairs:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            for i in groups[b]:
+                groups[i] = groups[a]
+    return groups
+
+
 @pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 2_000_000), (5, 80, 300)])
 def test_similar_groups_match_brute_force(spark, width, percent, block):
     rows = edited_texts(width)
@@ -78,6 +90,30 @@ def test_similar_groups_match_brute_force(spark, width, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(rows, width, percent)
 
 
+def test_variants_of_one_text_are_grouped_without_comparing_all_pairs(monkeypatch):
+    rng = np.random.default_rng(5)
+    base, sets = rng.integers(0, 1 << 63, 400, np.uint64), []
+    for n in range(300):
+        kept = base[rng.random(400) > rng.choice([0.05, 0.1, 0.2, 0.4])]
+        sets.append(np.unique(np.concatenate([kept, rng.integers(0, 1 << 63, 400 - len(kept), np.uint64)])))
+    compared, linked = [], jaccard_join.SignatureTree.linked
+    monkeypatch.setattr(jaccard_join.SignatureTree, "linked", lambda tree, i, j: compared.append((i, j)) or linked(tree, i, j))
+    found = jaccard_join.SignatureTree(sets, np.arange(300), 80).links()
+    shared = np.array([[len(np.intersect1d(a, b, assume_unique=True)) for a in sets] for b in sets])
+    sizes = shared.diagonal()
+    want = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
+    roots = lambda pairs: [min(g) for g in reachable(300, pairs)]
+    assert roots(found) == roots(np.argwhere(want).tolist())
+    assert len(compared) < 3 * 300
+
+
+def test_few_candidate_keys_per_text():
+    """Runs of neighbouring hashes, one per n-gram, are needed for short texts alone."""
+    rng = np.random.default_rng(6)
+    keys = [len(jaccard_join.candidate_keys(np.unique(rng.integers(0, 2**64 - 1, 400, np.uint64)), 80)) for _ in range(50)]
+    assert sorted(keys)[40] < 400
+
+
 def test_similar_texts_are_linked_whatever_their_ids(spark):
     base = " ".join(f"w{i}" for i in range(60))
     other = " ".join(f"v{i}" for i in range(60))
