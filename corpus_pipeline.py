@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode every text as sampled pieces."""
-    return pieces.encode(docs, piece_model()).select("doc_id", "pieces")
+    return pieces.encode(docs.select("doc_id", "text"), piece_model()).drop("text")
 
 
 STAGES = [

@@ -30,6 +30,17 @@ def test_pieces_decode_to_the_same_text_and_are_reproducible(spark, model):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_pieces_of_a_large_batch_come_in_small_ones(spark, model):
+    texts = [f"text {i} " * 20_000 for i in range(24)]
+    batch = pa.RecordBatch.from_pydict({"body": texts, pieces.KEY: list(range(24))})
+    got = list(pieces.with_pieces(pieces.vocabulary(model, 1.0), iter([batch]), "body", 0))
+    assert sum(b.num_rows for b in got) == 24 and max(sum(map(len, b["body"].to_pylist())) for b in got) <= pieces.BLOCK_BYTES
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "id long, pieces string, body string")
+    encoded = pieces.encode(docs, model, key_cols=("id",), text_col="body")
+    assert encoded.columns == docs.columns and "ArrowEvalPython" not in encoded._jdf.queryExecution().toString()
+    assert [(r.body, r.decoded) for r in pieces.decode(encoded, model).orderBy("id").collect()] == [(t, t) for t in texts]
+
+
 def test_segmentations_come_up_with_their_probability(model):
     vocab = pieces.vocabulary(model, 1.0)
     texts = [vocab.data[a:b].tobytes() for a, b in itertools.pairwise(vocab.starts)]
